@@ -70,3 +70,83 @@ def store_range_report(spark: SparkSession, store_path: str, start: str, end: st
     first, last = sales.validate_range(start, end)
     rows = stores.read_hourly_reports(spark, store_path, first, last)
     return sales.totals_by_product(rows)
+
+
+# --- the collector ------------------------------------------------------------
+
+
+def collect_events_job(payloads: DataFrame, log_path: str, rejects_path: str, run_id: str) -> DataFrame:
+    """The collector as a batch job: decodes request bodies and appends the
+    events to the event log partitioned by hour_key; bodies that are not JSON
+    objects go to the rejects table with their reason.
+
+    Exactly once across restarts: each run writes under its own ``run_id``
+    sub-partition with dynamic overwrite, so rerunning a stopped run replaces
+    its partial output instead of appending a second copy, and other runs'
+    rows are never touched.  Returns the event log read back."""
+    from shoplog.functions import timefmt
+    from shoplog.sources import payloads as P
+
+    checked = P.with_body_check(payloads).checkpoint(eager=True)
+    f = P.decoded_columns(F.col("_v"))
+    ts = F.date_trunc("second", F.col("received_at"))
+    events = checked.where(F.col("reason").isNull()).select(
+        "received_at",
+        ts.alias("ts"),
+        *[f[c].alias(c) for c in ("action", "agent", "product", "price", "route")],
+        timefmt.hour_key(ts).alias("hour_key"),
+        F.lit(run_id).alias("run_id"),
+    )
+    rejects = checked.where(F.col("reason").isNotNull()).select(
+        "received_at", "body", "reason", F.lit(run_id).alias("run_id")
+    )
+    stores.write_partitions(events, log_path, ["hour_key", "run_id"])
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+        rejects_path
+    )
+    spark = payloads.sparkSession
+    return stores.read_event_log(spark, log_path)
+
+
+def event_log_range(spark: SparkSession, log_path: str, first_hour: str, last_hour: str) -> DataFrame:
+    """Events of hour keys first_hour..last_hour ('yyyyMMddHH', both included);
+    only those hour partitions are listed and read."""
+    return stores.read_event_log(spark, log_path, first_hour, last_hour)
+
+
+# --- page tracking ------------------------------------------------------------
+
+
+def track_interactions_job(interactions: DataFrame, logs_path: str) -> DataFrame:
+    """From page interactions to collector log text: builds one request body
+    per interaction, stamps it with its receipt second and appends its line
+    under ``logs/<hour_key>/<yyyyMMddHHmmss.txt>`` partition folders.  Returns
+    the built lines (received_at, hour_key, file_name, line)."""
+    from shoplog.operators import interactions as I
+
+    lines = I.tracked_log_text(I.build_payloads(interactions))
+    (
+        lines.select("hour_key", "file_name", "line")
+        .repartition("hour_key", "file_name")
+        .write.mode("append")
+        .partitionBy("hour_key", "file_name")
+        .text(logs_path)
+    )
+    return lines
+
+
+# --- catalogue ----------------------------------------------------------------
+
+
+def catalog_job(product_feeds: DataFrame, subject_feeds: DataFrame, listing_path: str, rejects_path: str) -> DataFrame:
+    """Reads both feeds with declared shapes, writes the shop listing table
+    (replacing the previous version) and sets documents that do not parse
+    aside with their feed, doc_id and reason; a bad document never fails the
+    job.  Returns the listing read back."""
+    from shoplog.sources import catalogs as C
+
+    catalog = C.flat_catalog(product_feeds, "Clothes").unionByName(C.nested_catalog(subject_feeds, "Books"))
+    C.catalog_listing(catalog).write.mode("overwrite").parquet(listing_path)
+    C.catalog_doc_validation(product_feeds, subject_feeds).write.mode("overwrite").parquet(rejects_path)
+    spark = product_feeds.sparkSession
+    return spark.read.parquet(listing_path)

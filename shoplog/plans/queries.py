@@ -208,3 +208,167 @@ def import_report_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dated report file loaded into the partitioned report store."""
     rows = reports.dated_report_rows(_report_lines(spark, tables_dir))
     return jobs.import_report_archive(rows, fresh_dir(spark, "archive"))
+
+
+# --- collector request bodies ------------------------------------------------
+
+EVENT_LOG_HOURS = ("2024112000", "2024112523")  # six days of hour partitions
+
+
+def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return table(spark, tables_dir, "payloads")
+
+
+def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object bodies decoded into typed events."""
+    from shoplog.sources import payloads as P
+
+    return P.decode_payloads(_payloads(spark, tables_dir))
+
+
+def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bodies that are not one JSON object, with the reason."""
+    from shoplog.sources import payloads as P
+
+    return P.payload_validation(_payloads(spark, tables_dir))
+
+
+def event_log_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object bodies as the collector's log lines with folder and file name."""
+    from shoplog.operators import encoding
+    from shoplog.sources import payloads as P
+
+    return encoding.event_log_text(P.decode_with_bodies(_payloads(spark, tables_dir)))
+
+
+def event_log_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines of object bodies parsed back with the log parser."""
+    from shoplog.operators import encoding
+    from shoplog.sources import payloads as P
+
+    text = encoding.event_log_text(P.decode_with_bodies(_payloads(spark, tables_dir)))
+    parsed = ev.parse_events(text.select("received_at", F.col("line").alias("value")))
+    return parsed.select(
+        "received_at", F.col("value").alias("line"), "ts", "action", "agent", "product", "price", "route",
+        "parse_error",
+    )
+
+
+def payload_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase totals per hour, product and category from decoded bodies."""
+    from shoplog.sources import payloads as P
+
+    dims = ev.with_sales_dimensions(ev.purchase_events(P.decode_payloads(_payloads(spark, tables_dir))))
+    return sales.hourly_totals(dims)
+
+
+def collect_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collector batch job over all payloads, its event log read back."""
+    out = fresh_dir(spark, "collector")
+    return jobs.collect_events_job(_payloads(spark, tables_dir), f"{out}/events", f"{out}/rejects", "run-1")
+
+
+def event_log_range(
+    spark: SparkSession, tables_dir: str, first_hour: str = EVENT_LOG_HOURS[0], last_hour: str = EVENT_LOG_HOURS[1]
+) -> DataFrame:
+    """The collector's event log, then a range of its hour partitions."""
+    out = fresh_dir(spark, "collector")
+    jobs.collect_events_job(_payloads(spark, tables_dir), f"{out}/events", f"{out}/rejects", "run-1")
+    return jobs.event_log_range(spark, f"{out}/events", first_hour, last_hour)
+
+
+# --- page interactions ---------------------------------------------------------
+
+
+def _interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return table(spark, tables_dir, "interactions")
+
+
+def browser_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user agents with browser name and interaction count."""
+    from shoplog.operators import interactions as I
+
+    return I.browser_families(_interactions(spark, tables_dir))
+
+
+def build_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request bodies the page builds from its interactions."""
+    from shoplog.operators import interactions as I
+
+    return I.build_payloads(_interactions(spark, tables_dir))
+
+
+def interaction_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase totals per hour, product and category from interactions."""
+    from shoplog.operators import interactions as I
+
+    return I.interaction_hourly_sales(I.build_payloads(_interactions(spark, tables_dir)))
+
+
+def track_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interactions written as collector log text; returns the built lines."""
+    return jobs.track_interactions_job(_interactions(spark, tables_dir), fresh_dir(spark, "tracked") + "/logs")
+
+
+# --- catalogue feeds -------------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    use_utc(spark)
+    return table(spark, tables_dir, "product_feeds"), table(spark, tables_dir, "subject_feeds")
+
+
+def flat_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows of the flat clothing feed."""
+    from shoplog.sources import catalogs as C
+
+    return C.flat_catalog(_feeds(spark, tables_dir)[0])
+
+
+def nested_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows of the nested book subject feed."""
+    from shoplog.sources import catalogs as C
+
+    return C.nested_catalog(_feeds(spark, tables_dir)[1])
+
+
+def catalog_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display fields of every catalogue product."""
+    from shoplog.sources import catalogs as C
+
+    products, subjects = _feeds(spark, tables_dir)
+    return C.catalog_listing(C.flat_catalog(products).unionByName(C.nested_catalog(subjects)))
+
+
+def catalog_doc_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored catalogue documents that cannot be read as their feed's shape."""
+    from shoplog.sources import catalogs as C
+
+    return C.catalog_doc_validation(*_feeds(spark, tables_dir))
+
+
+def catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue job: listing table written and read back."""
+    products, subjects = _feeds(spark, tables_dir)
+    out = fresh_dir(spark, "catalog")
+    return jobs.catalog_job(products, subjects, f"{out}/listing", f"{out}/rejects")
+
+
+# --- report text files ------------------------------------------------------------
+
+
+def report_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report encoded as the text report files' lines."""
+    from shoplog.operators import encoding
+
+    return encoding.report_text_lines(sales.hourly_sales(_processed(spark, tables_dir)))
+
+
+def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly report text lines read back with the dashboard's line rules."""
+    from shoplog.operators import encoding
+
+    lines = encoding.report_text_lines(sales.hourly_sales(_processed(spark, tables_dir)))
+    return reports.parse_report_lines(lines.withColumnRenamed("line", "value"), keep=("file_name",))

@@ -273,3 +273,194 @@ SELECT report_date, hour, product, category,
        replace(replace(hour, '/', ''), ' ', '') AS hour_key
 FROM ({_DATED_ROWS}) GROUP BY report_date, hour, product, category
 """
+
+# --- collector request bodies -------------------------------------------------
+
+_SCALAR_KINDS = "('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN')"
+
+
+def _scalar(name: str) -> str:
+    return (
+        f"CASE WHEN json_type(body, '$.{name}') IN {_SCALAR_KINDS} "
+        f"THEN json_extract_string(body, '$.{name}') END"
+    )
+
+
+_OBJECT_BODIES = """
+SELECT received_at, body FROM payloads
+WHERE body IS NOT NULL AND NOT regexp_matches(body, '^\\s*$')
+  AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+DECODE_PAYLOADS_SQL = f"""
+SELECT received_at, date_trunc('second', received_at) AS ts,
+       {_scalar('action')} AS action, {_scalar('agent')} AS agent,
+       {_scalar('product')} AS product,
+       CASE WHEN regexp_matches({_scalar('price')}, {_NUMBER})
+            THEN TRY_CAST({_scalar('price')} AS DECIMAL(18,2)) END AS price,
+       {_scalar('route')} AS route
+FROM ({_OBJECT_BODIES})
+"""
+
+PAYLOAD_VALIDATION_SQL = """
+SELECT * FROM (
+    SELECT received_at, body,
+           CASE WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'missing'
+                WHEN NOT json_valid(body) THEN 'invalid_json'
+                WHEN json_type(body) <> 'OBJECT' THEN 'not_object' END AS reason
+    FROM payloads)
+WHERE reason IS NOT NULL
+"""
+
+PAYLOAD_HOURLY_SALES_SQL = f"""
+SELECT strftime(ts, '%Y/%m/%d %H') AS hour, product, split_part(route, ' ', 1) AS category,
+       CAST(sum(price) AS DECIMAL(28,2)) AS total_price
+FROM ({DECODE_PAYLOADS_SQL}) WHERE action = 'BUY'
+GROUP BY ALL
+"""
+
+COLLECT_EVENTS_JOB_SQL = f"""
+SELECT received_at, ts, action, agent, product, price, route, strftime(ts, '%Y%m%d%H') AS hour_key
+FROM ({DECODE_PAYLOADS_SQL})
+"""
+
+EVENT_LOG_RANGE_SQL = f"""
+SELECT * FROM ({COLLECT_EVENTS_JOB_SQL}) WHERE hour_key BETWEEN '2024112000' AND '2024112523'
+"""
+
+# --- page interactions -----------------------------------------------------------
+
+_BROWSER = """CASE WHEN contains(user_agent, 'Chrome') THEN 'Chrome'
+     WHEN contains(user_agent, 'Firefox') THEN 'Firefox'
+     WHEN contains(user_agent, 'Safari') THEN 'Safari'
+     WHEN contains(user_agent, 'MSIE') OR contains(user_agent, 'Trident') THEN 'Internet Explorer'
+     ELSE 'Unknown' END"""
+
+BROWSER_FAMILY_SQL = f"""
+SELECT user_agent, {_BROWSER} AS agent, count(*) AS interactions
+FROM interactions GROUP BY user_agent
+"""
+
+_BUILT = f"""
+SELECT received_at,
+       CASE kind WHEN 'hover' THEN 'HOVER' WHEN 'list_buy' THEN 'BUY'
+                 WHEN 'card_click' THEN 'ENTER_PRODUCT_DETAILS' ELSE 'BUY' END AS action,
+       product, price,
+       section || ' ' || CASE WHEN kind IN ('hover', 'list_buy') THEN 'home' ELSE 'details' END AS route,
+       {_BROWSER} AS agent
+FROM interactions WHERE kind IN ('hover', 'list_buy', 'card_click', 'detail_buy')
+"""
+
+BUILD_PAYLOADS_SQL = f"""
+SELECT *, CAST(json_object('action', action, 'product', product, 'price', price,
+                           'route', route, 'agent', agent) AS VARCHAR) AS body
+FROM ({_BUILT})
+"""
+
+INTERACTION_HOURLY_SALES_SQL = f"""
+SELECT strftime(received_at, '%Y/%m/%d %H') AS hour, product, split_part(route, ' ', 1) AS category,
+       CAST(sum(price) AS DECIMAL(28,2)) AS total_price
+FROM ({_BUILT}) WHERE action = 'BUY'
+GROUP BY ALL
+"""
+
+_SHORT_PRICE = """CASE WHEN price IS NULL THEN 'null' WHEN price = 0 THEN '0'
+     ELSE rtrim(rtrim(CAST(price AS VARCHAR), '0'), '.') END"""
+
+TRACK_INTERACTIONS_JOB_SQL = f"""
+SELECT received_at, strftime(date_trunc('second', received_at), '%Y%m%d%H') AS hour_key,
+       strftime(date_trunc('second', received_at), '%Y%m%d%H%M%S') || '.txt' AS file_name,
+       concat_ws('|', strftime(date_trunc('second', received_at), '%Y/%m/%d %H:%M:%S'),
+                 coalesce(action, 'null'), coalesce(agent, 'null'), coalesce(product, 'null'),
+                 {_SHORT_PRICE}, coalesce(route, 'null')) AS line
+FROM ({_BUILT})
+"""
+
+# --- catalogue feeds ----------------------------------------------------------------
+
+_NUMERIC = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def _string(doc: str, name: str) -> str:
+    return f"CASE WHEN json_type({doc}, '$.{name}') = 'VARCHAR' THEN json_extract_string({doc}, '$.{name}') END"
+
+
+_GOOD = "body IS NOT NULL AND NOT regexp_matches(body, '^\\s*$') AND json_valid(body)"
+
+FLAT_CATALOG_SQL = f"""
+WITH d AS (
+    SELECT doc_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+    FROM product_feeds WHERE {_GOOD} AND json_type(body) = 'ARRAY'
+), e AS (SELECT doc_id, pos, json_extract(body, '$[' || pos || ']') AS e FROM d)
+SELECT doc_id, CAST(pos AS INTEGER) AS position, 'Clothes' AS category,
+       {_string('e', 'title')} AS title,
+       CASE WHEN json_type(e, '$.price') IN {_NUMERIC}
+            THEN TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(18,2)) END AS price,
+       {_string('e', 'image')} AS image, CAST(NULL AS VARCHAR) AS cover,
+       {_string('e', 'description')} AS description
+FROM e
+"""
+
+NESTED_CATALOG_SQL = f"""
+WITH d AS (
+    SELECT doc_id, json_extract(body, '$.works') AS works,
+           unnest(range(CAST(json_array_length(json_extract(body, '$.works')) AS BIGINT))) AS pos
+    FROM subject_feeds
+    WHERE {_GOOD} AND json_type(body) = 'OBJECT' AND json_type(body, '$.works') = 'ARRAY'
+), w AS (SELECT doc_id, pos, json_extract(works, '$[' || pos || ']') AS w FROM d)
+SELECT doc_id, CAST(pos AS INTEGER) AS position, 'Books' AS category,
+       {_string('w', 'title')} AS title, CAST(NULL AS DECIMAL(18,2)) AS price,
+       CAST(NULL AS VARCHAR) AS image,
+       CASE WHEN json_type(w, '$.cover_id') IN {_NUMERIC}
+                 AND json_extract_string(w, '$.cover_id') <> '0'
+            THEN 'https://covers.example.org/b/id/' || json_extract_string(w, '$.cover_id') || '-L.jpg'
+            ELSE '' END AS cover,
+       CAST(NULL AS VARCHAR) AS description
+FROM w
+"""
+
+CATALOG_LISTING_SQL = f"""
+SELECT category, doc_id, position, title,
+       CASE WHEN image IS NOT NULL AND image <> '' THEN image ELSE cover END AS image_url,
+       CASE WHEN description IS NOT NULL AND description <> '' THEN description
+            ELSE 'No description available' END AS description,
+       CASE WHEN price IS NOT NULL AND price <> 0 THEN '$' || CAST(price AS VARCHAR)
+            ELSE 'No price available' END AS list_price,
+       CASE WHEN price IS NOT NULL AND price <> 0 THEN CAST(price AS VARCHAR) ELSE 'N/A' END AS detail_price
+FROM (SELECT * FROM ({FLAT_CATALOG_SQL}) UNION ALL SELECT * FROM ({NESTED_CATALOG_SQL}))
+"""
+
+CATALOG_JOB_SQL = CATALOG_LISTING_SQL
+
+CATALOG_DOC_VALIDATION_SQL = """
+SELECT * FROM (
+    SELECT 'products' AS feed, doc_id,
+           CASE WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'missing'
+                WHEN NOT json_valid(body) THEN 'invalid_json'
+                WHEN json_type(body) <> 'ARRAY' THEN 'wrong_shape' END AS reason
+    FROM product_feeds
+    UNION ALL
+    SELECT 'subjects' AS feed, doc_id,
+           CASE WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'missing'
+                WHEN NOT json_valid(body) THEN 'invalid_json'
+                WHEN json_type(body) <> 'OBJECT' THEN 'wrong_shape'
+                WHEN coalesce(json_type(body, '$.works'), '') <> 'ARRAY' THEN 'wrong_shape' END AS reason
+    FROM subject_feeds)
+WHERE reason IS NOT NULL
+"""
+
+# --- report text files ------------------------------------------------------------------
+
+REPORT_TEXT_LINES_SQL = f"""
+SELECT replace(replace(hour, '/', ''), ' ', '') || '.txt' AS file_name,
+       concat_ws('|', coalesce(hour, 'None'), coalesce(product, 'None'), coalesce(category, 'None'),
+                 CASE WHEN total_price IS NULL THEN 'None'
+                      WHEN ends_with(rtrim(CAST(total_price AS VARCHAR), '0'), '.')
+                      THEN rtrim(CAST(total_price AS VARCHAR), '0') || '0'
+                      ELSE rtrim(CAST(total_price AS VARCHAR), '0') END) AS line
+FROM ({HOURLY_SALES_SQL})
+"""
+
+REPORT_ROUNDTRIP_SQL = _report_fields(
+    f"SELECT file_name, line AS value FROM ({REPORT_TEXT_LINES_SQL})", "file_name"
+)
