@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shoplog.functions import numbers, timefmt
 from shoplog.operators import events as ev
 
 HOURLY_KEYS = ["hour", "product", "category"]
+_DATE_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
 def hourly_totals(dimensions: DataFrame, total_type: str = numbers.HOURLY_TOTAL_TYPE) -> DataFrame:
@@ -65,6 +67,8 @@ def preview_hourly(hourly: DataFrame, n: int = 5) -> DataFrame:
 def validate_range(start: str, end: str) -> tuple[_dt.date, _dt.date]:
     """Parses 'yyyy-MM-dd' bounds before any data is read; raises ValueError."""
     try:
+        if not (_DATE_TEXT.match(start) and _DATE_TEXT.match(end)):
+            raise ValueError("not yyyy-MM-dd")
         first = _dt.datetime.strptime(start, "%Y-%m-%d").date()
         last = _dt.datetime.strptime(end, "%Y-%m-%d").date()
     except (TypeError, ValueError) as err:

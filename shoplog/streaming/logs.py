@@ -89,7 +89,10 @@ def hourly_batch(state_dir: str, report_dir: str):
     2. Touched hours are the batch's own hours plus the hours of earlier
        deliveries of the same files (a redelivery replaces their lines).
     3. Each touched hour is recomputed from the partials of every file's latest
-       delivery and written with dynamic overwrite; other hours stay as they are."""
+       delivery and written with dynamic overwrite; other hours stay as they are.
+
+    A delivery's rows arrive together in one landing file, hence in one batch;
+    the same delivery seen again in a later batch replaces the earlier copy."""
     partials_dir = f"{state_dir}/partials"
     deliveries_dir = f"{state_dir}/deliveries"
 
@@ -139,10 +142,16 @@ def hourly_batch(state_dir: str, report_dir: str):
 
         all_partials = stores.read_store(spark, partials_dir, _schema(PARTIALS_SCHEMA))
         in_touched = all_partials.join(touched, ["day_key", "hour_key"], "left_semi")
-        latest = logs.latest_deliveries(
+        # The current copy of each file: its latest delivery, and of repeats of
+        # that same delivery (equal landed_at) the one from the latest batch.
+        latest = (
             all_deliveries.join(in_touched.select("file_path").distinct(), "file_path", "left_semi")
+            .groupBy("file_path")
+            .agg(F.max(F.struct("landed_at", "batch")).alias("latest"))
+        )
+        current = in_touched.join(latest, "file_path").where(
+            (F.col("landed_at") == F.col("latest.landed_at")) & (F.col("batch") == F.col("latest.batch"))
         )
-        current = in_touched.join(latest, "file_path").where(F.col("landed_at") == F.col("latest_landed_at"))
         hourly = sales.hourly_totals(current.withColumnRenamed("total_price", "price"))
         stores.write_hourly_reports(hourly, report_dir)
 
