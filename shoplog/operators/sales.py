@@ -158,23 +158,36 @@ def late_corrections(log_lines: DataFrame) -> DataFrame:
     Set-based rather than one as-of run per hour: each delivery of a file is
     current from its landing until the file's next delivery, so a purchase line
     of hour H counts in H's first report exactly when its delivery landed by
-    H + 1h and the next delivery of that file landed after it."""
+    H + 1h and the file's next delivery landed after that.  The next delivery
+    comes from a range window over the file's landing times (the log is
+    shuffled once, by file_path), and both reports come out of one aggregation
+    with conditional sums - no second pass and no outer join."""
     from shoplog.sources import logs
 
-    lines = logs.txt_deliveries(log_lines).dropDuplicates(["file_path", "landed_at", "line_no"])
-    deliveries = lines.select("file_path", "landed_at").distinct()
-    nxt = Window.partitionBy("file_path").orderBy("landed_at")
-    deliveries = deliveries.withColumn("next_landed_at", F.lead("landed_at").over(nxt))
+    lines = logs.txt_deliveries(log_lines.select("file_path", "line_no", "value", "landed_at"))
+    later = (
+        Window.partitionBy("file_path")
+        .orderBy(F.unix_micros(F.col("landed_at")))
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    lines = lines.withColumn("next_landed_at", F.min("landed_at").over(later)).distinct()
     dims = (
-        lines.join(deliveries, ["file_path", "landed_at"])
-        .transform(ev.parse_events)
+        lines.transform(ev.parse_events)
         .transform(ev.purchase_events)
         .transform(ev.with_sales_dimensions)
         .withColumn("first_cutoff", F.date_trunc("hour", F.col("ts")) + F.expr("INTERVAL 1 HOUR"))
     )
-    current_at_first = (F.col("landed_at") <= F.col("first_cutoff")) & (
+    in_first = (F.col("landed_at") <= F.col("first_cutoff")) & (
         F.col("next_landed_at").isNull() | (F.col("next_landed_at") > F.col("first_cutoff"))
     )
-    first = hourly_totals(dims.where(current_at_first))
-    final = hourly_totals(dims.where(F.col("next_landed_at").isNull()))
-    return changed_totals(first, final)
+    in_final = F.col("next_landed_at").isNull()
+    reports = dims.groupBy(*HOURLY_KEYS).agg(
+        F.sum(F.when(in_first, F.col("price"))).cast(numbers.HOURLY_TOTAL_TYPE).alias("first_total"),
+        F.sum(F.when(in_final, F.col("price"))).cast(numbers.HOURLY_TOTAL_TYPE).alias("final_total"),
+        F.max(in_first).alias("in_first"),
+        F.max(in_final).alias("in_final"),
+    )
+    changed = (F.col("in_first") != F.col("in_final")) | ~F.col("first_total").eqNullSafe(F.col("final_total"))
+    return reports.where((F.col("in_first") | F.col("in_final")) & changed).select(
+        *HOURLY_KEYS, "first_total", "final_total", "in_first", "in_final"
+    )

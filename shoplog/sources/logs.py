@@ -30,15 +30,16 @@ def processed_log(log_lines: DataFrame) -> DataFrame:
     A later delivery replaces the earlier copy, shorter or longer.  Copies of a
     row within one delivery are taken once.  Plan: the per-file latest time is
     joined back on file_path alone, so the lines are shuffled once by file_path
-    and the de-duplication on (file_path, line_no) reuses that partitioning."""
+    and the de-duplication reuses that partitioning."""
     lines = txt_deliveries(log_lines.select("file_path", "line_no", "value", "landed_at"))
     latest = latest_deliveries(lines)
-    current = (
-        lines.join(latest, "file_path")
-        .where(F.col("landed_at") == F.col("latest_landed_at"))
-        .drop("latest_landed_at")
-    )
-    return current.dropDuplicates(["file_path", "line_no"]).select("file_path", "line_no", "value")
+    # ">=" against the per-file maximum means "equal", but unlike "==" it is not
+    # turned into a second join key, so the join hash-partitions on file_path
+    # alone and the exact distinct below reuses that partitioning (copies within
+    # a delivery are equal rows, so a hash aggregate on all three columns drops
+    # them without a sort).
+    current = lines.join(latest, "file_path").where(F.col("landed_at") >= F.col("latest_landed_at"))
+    return current.select("file_path", "line_no", "value").distinct()
 
 
 def processed_log_as_of(log_lines: DataFrame, cutoff) -> DataFrame:

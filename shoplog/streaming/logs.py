@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplog import schemas
 from shoplog.functions import text, timefmt
@@ -65,7 +66,9 @@ def ingest_logs_stream(
 
 def read_processed_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The processed log from the store: each file at its latest delivery."""
-    schema = schemas.LOG_LINES.add("file_group", "string").add("batch", "string")
+    schema = T.StructType(
+        schemas.LOG_LINES.fields + [T.StructField("file_group", T.StringType()), T.StructField("batch", T.StringType())]
+    )
     rows = stores.read_store(spark, store_dir, schema)
     return logs.processed_log(rows.select(*DELIVERY_COLUMNS))
 
