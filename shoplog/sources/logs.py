@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplog.functions.text import file_name, is_txt_name, parent_folder
@@ -28,17 +28,16 @@ def processed_log(log_lines: DataFrame) -> DataFrame:
     (file_path, line_no) of each '*.txt' file's latest delivery.
 
     A later delivery replaces the earlier copy, shorter or longer.  Copies of a
-    row within one delivery are taken once.  Plan: the per-file latest time is
-    joined back on file_path alone, so the lines are shuffled once by file_path
-    and the de-duplication reuses that partitioning."""
+    row within one delivery are taken once.  Plan: the lines are shuffled once,
+    by file_path; a window takes each file's latest landing time, and the exact
+    distinct (copies are equal rows) reuses that partitioning as a hash
+    aggregate.  A file_path group is one collector file's deliveries, which the
+    per-second file layout keeps small."""
     lines = txt_deliveries(log_lines.select("file_path", "line_no", "value", "landed_at"))
-    latest = latest_deliveries(lines)
-    # ">=" against the per-file maximum means "equal", but unlike "==" it is not
-    # turned into a second join key, so the join hash-partitions on file_path
-    # alone and the exact distinct below reuses that partitioning (copies within
-    # a delivery are equal rows, so a hash aggregate on all three columns drops
-    # them without a sort).
-    current = lines.join(latest, "file_path").where(F.col("landed_at") >= F.col("latest_landed_at"))
+    per_file = Window.partitionBy("file_path")
+    current = lines.withColumn("latest_landed_at", F.max("landed_at").over(per_file)).where(
+        F.col("landed_at") == F.col("latest_landed_at")
+    )
     return current.select("file_path", "line_no", "value").distinct()
 
 
