@@ -147,6 +147,35 @@ def catalog_job(product_feeds: DataFrame, subject_feeds: DataFrame, listing_path
 
     catalog = C.flat_catalog(product_feeds, "Clothes").unionByName(C.nested_catalog(subject_feeds, "Books"))
     C.catalog_listing(catalog).write.mode("overwrite").parquet(listing_path)
-    C.catalog_doc_validation(product_feeds, subject_feeds).write.mode("overwrite").parquet(rejects_path)
+    rejects = C.catalog_doc_validation(product_feeds, subject_feeds)
+    rejects.write.mode("overwrite").parquet(f"{rejects_path}/documents")
+    # documents set aside, counted per feed and reason
+    spark_ = product_feeds.sparkSession
+    (
+        spark_.read.parquet(f"{rejects_path}/documents")
+        .groupBy("feed", "reason")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .write.mode("overwrite")
+        .parquet(f"{rejects_path}/counts")
+    )
     spark = product_feeds.sparkSession
     return spark.read.parquet(listing_path)
+
+
+# --- text reports ---------------------------------------------------------------
+
+
+def write_report_text(hourly: DataFrame, out_dir: str) -> None:
+    """Writes the hourly report as text files, one per hour, named
+    'yyyyMMddHH.txt', one 'hour|product|category|total' line per row."""
+    from shoplog.operators import encoding
+    from shoplog.plans.textfiles import write_named_text_files
+
+    write_named_text_files(encoding.report_text_lines(hourly), out_dir)
+
+
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the '*.txt' files of a folder with each file's name.  Only
+    line feeds end a line, so a carriage return inside a value stays in it."""
+    df = spark.read.option("pathGlobFilter", "*.txt").option("lineSep", "\n").text(folder)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))

@@ -360,15 +360,16 @@ def catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly report encoded as the text report files' lines."""
-    from shoplog.operators import encoding
-
-    return encoding.report_text_lines(sales.hourly_sales(_processed(spark, tables_dir)))
+    """The hourly report written as one 'yyyyMMddHH.txt' file per hour, and
+    the written lines read back with their file names."""
+    out = fresh_dir(spark, "text-reports")
+    jobs.write_report_text(sales.hourly_sales(_processed(spark, tables_dir)), out)
+    return jobs.read_text_lines(spark, out)
 
 
 def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly report text lines read back with the dashboard's line rules."""
-    from shoplog.operators import encoding
-
-    lines = encoding.report_text_lines(sales.hourly_sales(_processed(spark, tables_dir)))
-    return reports.parse_report_lines(lines.withColumnRenamed("line", "value"), keep=("file_name",))
+    """Hourly report text files read back with the dashboard's line rules."""
+    out = fresh_dir(spark, "text-reports")
+    jobs.write_report_text(sales.hourly_sales(_processed(spark, tables_dir)), out)
+    lines = jobs.read_text_lines(spark, out).withColumnRenamed("line", "value")
+    return reports.parse_report_lines(lines, keep=("file_name",))

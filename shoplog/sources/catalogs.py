@@ -13,6 +13,14 @@ from shoplog.functions import jsontext as J
 from shoplog.functions import numbers
 
 WRONG_SHAPE = "wrong_shape"
+
+# Declared shapes of the two feeds: only these fields are read, each only when
+# its JSON value has the declared type (a string where text is expected, a
+# number where an amount or id is expected); anything else reads as NULL.
+FLAT_DOCUMENT = "array<struct<title:string,price:decimal(18,2),image:string,description:string>>"
+FLAT_ITEM_FIELDS = {"title": "string", "price": numbers.PRICE_TYPE, "image": "string", "description": "string"}
+NESTED_DOCUMENT = "struct<works:array<struct<title:string,cover_id:bigint>>>"
+NESTED_WORK_FIELDS = {"title": "string", "cover_id": "bigint"}
 DEFAULT_COVER_PREFIX = "https://covers.example.org/b/id/"
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
@@ -29,6 +37,14 @@ def _nested_problem(body):
     )
 
 
+def typed_field(e, name: str, declared: str):
+    """A field of a VARIANT object read as its declared type, or NULL when the
+    JSON value is of another kind (or out of range)."""
+    if declared == "string":
+        return J.string_field(e, name)
+    return F.when(J.field_kind(e, name).isin(*NUMERIC_KINDS), F.try_variant_get(e, f"$.{name}", declared))
+
+
 def _rows(docs: DataFrame, elements, category: str) -> DataFrame:
     """One row per array element, with its 0-based position."""
     exploded = docs.select("doc_id", F.posexplode(elements).alias("position", "e"))
@@ -47,16 +63,16 @@ def flat_catalog(product_feeds: DataFrame, category: str = "Clothes") -> DataFra
     elements = F.try_variant_get(J.parsed(F.col("body")), "$", "array<variant>")
     rows = _rows(docs, elements, category)
     e = F.col("e")
-    price = F.when(J.field_kind(e, "price").isin(*NUMERIC_KINDS), F.try_variant_get(e, "$.price", numbers.PRICE_TYPE))
+    f = {name: typed_field(e, name, t).alias(name) for name, t in FLAT_ITEM_FIELDS.items()}
     return rows.select(
         "doc_id",
         "position",
         "category",
-        J.string_field(e, "title").alias("title"),
-        price.alias("price"),
-        J.string_field(e, "image").alias("image"),
+        f["title"],
+        f["price"],
+        f["image"],
         F.lit(None).cast("string").alias("cover"),
-        J.string_field(e, "description").alias("description"),
+        f["description"],
     )
 
 
@@ -80,7 +96,7 @@ def nested_catalog(subject_feeds: DataFrame, category: str = "Books", cover_pref
         "doc_id",
         "position",
         "category",
-        J.string_field(e, "title").alias("title"),
+        typed_field(e, "title", NESTED_WORK_FIELDS["title"]).alias("title"),
         F.lit(None).cast(numbers.PRICE_TYPE).alias("price"),
         F.lit(None).cast("string").alias("image"),
         cover_url(J.field(e, "cover_id"), cover_prefix).alias("cover"),

@@ -15,14 +15,6 @@ def txt_deliveries(log_lines: DataFrame) -> DataFrame:
     return log_lines.where(is_txt_name(file_name(F.col("file_path"))))
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per file_path with the time of its latest delivery.
-
-    A grouped max with map-side partial aggregation: a file delivered many
-    times costs one partial row per task, not one row per line."""
-    return deliveries.groupBy("file_path").agg(F.max("landed_at").alias("latest_landed_at"))
-
-
 def processed_log(log_lines: DataFrame) -> DataFrame:
     """The log folder's state after every delivery: one row per
     (file_path, line_no) of each '*.txt' file's latest delivery.
