@@ -126,8 +126,7 @@ def track_interactions_job(interactions: DataFrame, logs_path: str) -> DataFrame
 
     lines = I.tracked_log_text(I.build_payloads(interactions))
     (
-        lines.select("hour_key", "file_name", "line")
-        .repartition("hour_key", "file_name")
+        stores.cluster_for_write(lines.select("hour_key", "file_name", "line"), ["hour_key", "file_name"])
         .write.mode("append")
         .partitionBy("hour_key", "file_name")
         .text(logs_path)
