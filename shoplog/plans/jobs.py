@@ -57,7 +57,7 @@ def import_report_archive(report_rows: DataFrame, store_path: str) -> DataFrame:
         F.sum("total_price").cast("decimal(28,2)").alias("total_price")
     )
     rows = grouped.withColumn("hour_key", F.translate("hour", "/ ", ""))
-    stores.write_partitions(rows, store_path, ["report_date", "hour_key"])
+    stores.write_partitions(rows, store_path, ["report_date", "hour_key"], aggregated=True)
     spark = report_rows.sparkSession
     return stores.read_store(spark, store_path, stores.REPORT_STORE_SCHEMA).select(
         "report_date", "hour", "product", "category", "total_price", "hour_key"

@@ -93,6 +93,8 @@ def hourly_batch(state_dir: str, report_dir: str):
        deliveries of the same files (a redelivery replaces their lines).
     3. Each touched hour is recomputed from the partials of every file's latest
        delivery and written with dynamic overwrite; other hours stay as they are.
+       An hour left without sales (a shorter redelivery) is written as a
+       tombstone row, which the store's reader drops.
 
     A delivery's rows arrive together in one landing file, hence in one batch;
     the same delivery seen again in a later batch replaces the earlier copy."""
@@ -156,7 +158,7 @@ def hourly_batch(state_dir: str, report_dir: str):
             (F.col("landed_at") == F.col("latest.landed_at")) & (F.col("batch") == F.col("latest.batch"))
         )
         hourly = sales.hourly_totals(current.withColumnRenamed("total_price", "price"))
-        stores.write_hourly_reports(hourly, report_dir)
+        stores.write_hourly_reports_replacing(hourly, touched, report_dir)
 
     return handle
 

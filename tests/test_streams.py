@@ -95,3 +95,16 @@ def test_collector_handler_exactly_once(spark, scratch_dir):
     got = stores.read_event_log(spark, log).collect()
     assert len(got) == 2 and got[0].hour_key == "2025030109" and got[0].ts == T(2025, 3, 1, 9)
     assert spark.read.parquet(rejects).count() == 1
+
+
+def test_hourly_handler_empties_an_hour_left_without_sales(spark, scratch_dir):
+    state, reports = f"{scratch_dir}/state", f"{scratch_dir}/reports"
+    handle = slogs.hourly_batch(state, reports)
+    f = "logs/n/2025030109/20250301090000.txt"
+    handle(_rows(spark, [
+        (f, 1, "2025/03/01 09:00:00|BUY|Chrome|Lamp|10.1|Home home", T(2025, 3, 1, 9, 1)),
+        ("logs/n/2025030110/20250301100000.txt", 1, "2025/03/01 10:00:00|BUY|Safari|Rug|2|Home home", T(2025, 3, 1, 10, 1)),
+    ]), 0)
+    # the file comes again and now holds only a hover: hour 09 has no sales left
+    handle(_rows(spark, [(f, 1, "2025/03/01 09:00:00|HOVER|Chrome|Lamp|10.1|Home home", T(2025, 3, 2))]), 1)
+    assert _store(spark, reports) == [("2025/03/01 10", "Rug", "Home", D("2.00"))]
