@@ -43,7 +43,7 @@ def ingest_batch(store_dir: str):
     under (file_group, batch) partitions."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = common.with_lit(_delivered(batch), "batch", common.batch_tag(batch_id))
+        rows = _delivered(batch).withColumn("batch", F.lit(common.batch_tag(batch_id)))
         common.overwrite_own_partitions(rows, store_dir, ["file_group", "batch"])
 
     return handle
@@ -75,11 +75,28 @@ def read_processed_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- the hourly report store ------------------------------------------------------
 
-PARTIALS_SCHEMA = (
-    "file_path string, landed_at timestamp, hour string, product string, category string, "
-    "total_price decimal(28,2), hour_key string, day_key string, batch string"
+PARTIALS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("hour", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("total_price", T.DecimalType(28, 2)),
+        T.StructField("hour_key", T.StringType()),
+        T.StructField("day_key", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("hour_keys", T.ArrayType(T.StringType())),
+        T.StructField("file_group", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
 )
-DELIVERIES_SCHEMA = "file_path string, landed_at timestamp, hour_keys array<string>, file_group string, batch string"
 
 
 def hourly_batch(state_dir: str, report_dir: str):
@@ -129,7 +146,7 @@ def hourly_batch(state_dir: str, report_dir: str):
         common.overwrite_own_partitions(partials, partials_dir, ["day_key", "batch"])
         common.overwrite_own_partitions(deliveries, deliveries_dir, ["file_group", "batch"])
 
-        all_deliveries = stores.read_store(spark, deliveries_dir, _schema(DELIVERIES_SCHEMA))
+        all_deliveries = stores.read_store(spark, deliveries_dir, DELIVERIES_SCHEMA)
         batch_files = deliveries.select("file_path", "file_group").distinct()
         earlier_hours = all_deliveries.join(batch_files, ["file_group", "file_path"], "left_semi").select(
             F.explode("hour_keys").alias("hour_key")
@@ -145,7 +162,7 @@ def hourly_batch(state_dir: str, report_dir: str):
         # column day_key lets dynamic partition pruning skip untouched days.
         touched = F.broadcast(touched)
 
-        all_partials = stores.read_store(spark, partials_dir, _schema(PARTIALS_SCHEMA))
+        all_partials = stores.read_store(spark, partials_dir, PARTIALS_SCHEMA)
         in_touched = all_partials.join(touched, ["day_key", "hour_key"], "left_semi")
         # The current copy of each file: its latest delivery, and of repeats of
         # that same delivery (equal landed_at) the one from the latest batch.
@@ -163,12 +180,6 @@ def hourly_batch(state_dir: str, report_dir: str):
     return handle
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
-
-
 def hourly_sales_stream(
     spark: SparkSession,
     landing_dir: str,
