@@ -18,6 +18,15 @@ def parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+def with_parsed(df, body: str = "body", name: str = "_v"):
+    """Adds ``name``, the body parsed once into a VARIANT.
+
+    The parse is produced by a one-row ``inline`` (a Generate node), so
+    filters on it stay above the parse instead of being pushed below with
+    the parse copied into each condition: every body is parsed exactly once."""
+    return df.select("*", F.inline(F.array(F.struct(parsed(F.col(body)).alias(name)))))
+
+
 def kind(v: Column) -> Column:
     """Top-level kind of a VARIANT: OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON
     null) or a numeric type name."""
@@ -29,10 +38,9 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"^\s*$")
 
 
-def document_problem(body: Column, wanted_kind: str, wrong_label: str) -> Column:
+def document_problem(body: Column, v: Column, wanted_kind: str, wrong_label: str) -> Column:
     """'missing', 'invalid_json', ``wrong_label`` (valid JSON of another kind)
-    or NULL when the body is one JSON value of ``wanted_kind``."""
-    v = parsed(body)
+    or NULL when the body (parsed as ``v``) is one JSON value of ``wanted_kind``."""
     return (
         F.when(is_blank(body), F.lit(MISSING))
         .when(v.isNull(), F.lit(INVALID_JSON))
