@@ -17,7 +17,7 @@ RANGE_TOTAL_TYPE = "decimal(38,2)"
 # point and digits), optional exponent.  No spaces, no 'NaN', no 'Infinity'.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # What a double parse accepts beyond that: NaN and signed infinity.
-_DOUBLE_SPECIAL = r"^(NaN|[+-]?Infinity)$"
+_DOUBLE_SPECIAL = r"^(NaN|-?Infinity)$"
 
 
 def parse_amount(text: Column, price_type: str = PRICE_TYPE) -> Column:

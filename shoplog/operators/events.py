@@ -15,13 +15,15 @@ EVENT_FIELDS = ["ts", "action", "agent", "product", "price", "route"]
 
 
 def parse_line(line, price_type: str = numbers.PRICE_TYPE) -> dict:
-    """Column expressions of a log line's fields.
+    """Column expressions of a log line's fields (each expression standalone).
 
     The first 19 characters are the time.  The text from character 20 on is
     split once at every '|': pieces 1-5 are action, agent, product, price and
     route; piece 0 and pieces after 5 are ignored.  Nothing is trimmed."""
-    pieces = text.split_pipes(F.substr(line, F.lit(20)))
-    ts = timefmt.parse_log_time(line)
+    return _fields(timefmt.parse_log_time(line), text.split_pipes(F.substr(line, F.lit(20))), price_type)
+
+
+def _fields(ts, pieces, price_type: str) -> dict:
     price_text = text.piece(pieces, 4)
     price = numbers.parse_amount(price_text, price_type)
     parse_error = (
@@ -44,11 +46,27 @@ def parse_line(line, price_type: str = numbers.PRICE_TYPE) -> dict:
 def parse_events(lines: DataFrame, price_type: str = numbers.PRICE_TYPE) -> DataFrame:
     """Every line with its typed fields and a ``parse_error`` flag:
     'bad_timestamp', else 'field_count' (not six pieces), else 'bad_price',
-    else NULL.  No line is dropped."""
-    f = parse_line(F.col("value"), price_type)
-    keep = [c for c in lines.columns]
-    return lines.select(
-        *keep,
+    else NULL.  No line is dropped.
+
+    The time parse and the split are produced once per line by a one-row
+    ``inline`` (a Generate node): later filters such as ``action = 'BUY'`` or
+    ``ts IS NOT NULL`` then read the parsed values instead of Catalyst pushing
+    them below the projection with the split and the time parse copied in."""
+    value = F.col("value")
+    staged = lines.select(
+        *lines.columns,
+        F.inline(
+            F.array(
+                F.struct(
+                    timefmt.parse_log_time(value).alias("_ts"),
+                    text.split_pipes(F.substr(value, F.lit(20))).alias("_pieces"),
+                )
+            )
+        ),
+    )
+    f = _fields(F.col("_ts"), F.col("_pieces"), price_type)
+    return staged.select(
+        *lines.columns,
         *[f[c].alias(c) for c in EVENT_FIELDS],
         f["parse_error"].alias("parse_error"),
     )

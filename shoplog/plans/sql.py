@@ -117,7 +117,7 @@ SELECT hour, product, category, sum(price) AS total_price FROM (
     SELECT strftime(ts, '%Y/%m/%d %H') AS hour, pieces[4] AS product,
            split_part(pieces[6], ' ', 1) AS category,
            CASE WHEN regexp_matches(pieces[5], {_NUMBER})
-                  OR regexp_matches(pieces[5], '^(NaN|[+-]?Infinity)$')
+                  OR regexp_matches(pieces[5], '^(NaN|-?Infinity)$')
                 THEN TRY_CAST(pieces[5] AS DOUBLE) END AS price
     FROM ({_parse(PROCESSED_LOG_SQL)}) WHERE pieces[2] = 'BUY' AND ts IS NOT NULL)
 GROUP BY hour, product, category
