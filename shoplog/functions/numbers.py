@@ -24,7 +24,7 @@ def parse_amount(text: Column, price_type: str = PRICE_TYPE) -> Column:
     """Text to an amount, NULL unless it is a finite decimal number that fits.
 
     Decimal types round half-up.  ``double`` also reads 'NaN' and
-    '[+-]Infinity', as a floating-point parse does."""
+    'Infinity' and '-Infinity', as a floating-point parse does."""
     if price_type == "double":
         ok = text.rlike(DECIMAL_NUMBER) | text.rlike(_DOUBLE_SPECIAL)
         return F.when(ok, text.try_cast("double"))
