@@ -202,3 +202,58 @@ def test_nested_catalog_covers(spark):
     assert [(r.title, r.cover) for r in rows] == [("A", "https://covers/42-L.jpg"), ("B", ""), ("C", ""), (None, "")]
     problems = {r.doc_id: r.reason for r in C.catalog_doc_validation(df.limit(0), df).collect()}
     assert problems == {2: "wrong_shape", 3: "wrong_shape"}
+
+
+def _is_object(body):
+    if body is None or not body.strip():
+        return None
+    try:
+        return json.loads(body) if isinstance(json.loads(body), dict) else None
+    except ValueError:
+        return None
+
+
+def test_event_log_text_matches_model_on_table(spark, tables_sf001):
+    from shoplog.plans import queries as q
+
+    got = q.event_log_text(spark, tables_sf001).collect()
+    payloads = q._payloads(spark, tables_sf001).collect()
+    expected = []
+    for p in payloads:
+        obj = _is_object(p.body)
+        if obj is None:
+            continue
+        second = p.received_at.replace(microsecond=0)
+        fields = [js_text(obj[k]) if k in obj else "undefined" for k in ("action", "agent", "product", "price", "route")]
+        expected.append((p.received_at, second.strftime("%Y%m%d%H"), second.strftime("%Y%m%d%H%M%S") + ".txt",
+                         second.strftime("%Y/%m/%d %H:%M:%S") + "|" + "|".join(fields)))
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_event_log_roundtrip_law_on_table(spark, tables_sf001):
+    from shoplog.plans import queries as q
+
+    back = q.event_log_roundtrip(spark, tables_sf001).collect()
+    decoded = q.decode_payloads(spark, tables_sf001).collect()
+    assert len(back) == len(decoded)
+
+    def clean(v):
+        return isinstance(v, (str, int, float)) and not isinstance(v, bool) and not any(c in str(v) for c in "|\r\n")
+
+    by_key, back_by_key = {}, {}
+    for r in decoded:
+        by_key.setdefault(r.received_at, []).append(r)
+    for r in back:
+        back_by_key.setdefault(r.received_at, []).append(r)
+    checked = 0
+    for p in q._payloads(spark, tables_sf001).collect():
+        obj = _is_object(p.body)
+        keys = ("action", "agent", "product", "price", "route")
+        if obj is None or not all(k in obj and clean(obj[k]) for k in keys) or isinstance(obj["price"], str):
+            continue
+        rows = back_by_key.get(p.received_at, [])
+        assert rows and all(r.parse_error is None for r in rows)
+        want = {(d.action, d.agent, d.product, d.price, d.route) for d in by_key[p.received_at]}
+        assert {(r.action, r.agent, r.product, r.price, r.route) for r in rows} <= want
+        checked += 1
+    assert checked > 100
