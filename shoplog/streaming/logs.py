@@ -83,6 +83,7 @@ PARTIALS_SCHEMA = T.StructType(
         T.StructField("product", T.StringType()),
         T.StructField("category", T.StringType()),
         T.StructField("total_price", T.DecimalType(28, 2)),
+        T.StructField("file_group", T.StringType()),
         T.StructField("hour_key", T.StringType()),
         T.StructField("day_key", T.StringType()),
         T.StructField("batch", T.StringType()),
@@ -99,6 +100,11 @@ DELIVERIES_SCHEMA = T.StructType(
 )
 
 
+def _values(single_column: DataFrame) -> list:
+    """The values of a one-column DataFrame known to be small (a list of days)."""
+    return [r[0] for r in single_column.collect()]
+
+
 def hourly_batch(state_dir: str, report_dir: str):
     """foreachBatch handler keeping the hourly report store current.
 
@@ -126,6 +132,7 @@ def hourly_batch(state_dir: str, report_dir: str):
         partials = (
             dims.groupBy("file_path", "landed_at", "hour", "product", "category")
             .agg(F.sum("price").cast("decimal(28,2)").alias("total_price"))
+            .withColumn("file_group", file_group(F.col("file_path")))
             .withColumn("hour_key", timefmt.hour_key_of_label(F.col("hour")))
             .withColumn("day_key", F.substring("hour_key", 1, 8))
             .withColumn("batch", F.lit(tag))
@@ -142,13 +149,19 @@ def hourly_batch(state_dir: str, report_dir: str):
                 "file_group",
                 F.lit(tag).alias("batch"),
             )
-        )
+        ).checkpoint(eager=True)
         common.overwrite_own_partitions(partials, partials_dir, ["day_key", "batch"])
         common.overwrite_own_partitions(deliveries, deliveries_dir, ["file_group", "batch"])
 
-        all_deliveries = stores.read_store(spark, deliveries_dir, DELIVERIES_SCHEMA)
+        # Day lists below are bounded by the calendar (one entry per day of the
+        # log's span), not by data volume; they turn into partition filters so a
+        # batch reads only the state of the days it touches, not all history.
+        def deliveries_of(groups):
+            return stores.read_store(spark, deliveries_dir, DELIVERIES_SCHEMA).where(F.col("file_group").isin(groups))
+
+        batch_groups = _values(deliveries.select("file_group").distinct())
         batch_files = deliveries.select("file_path", "file_group").distinct()
-        earlier_hours = all_deliveries.join(batch_files, ["file_group", "file_path"], "left_semi").select(
+        earlier_hours = deliveries_of(batch_groups).join(batch_files, ["file_group", "file_path"], "left_semi").select(
             F.explode("hour_keys").alias("hour_key")
         )
         touched = (
@@ -156,18 +169,18 @@ def hourly_batch(state_dir: str, report_dir: str):
             .unionByName(earlier_hours)
             .distinct()
             .withColumn("day_key", F.substring("hour_key", 1, 8))
-        )
-        # One row per hour of the log's time span: bounded by the calendar, not by
-        # the data volume, so it is safe to broadcast.  Joining on the partition
-        # column day_key lets dynamic partition pruning skip untouched days.
-        touched = F.broadcast(touched)
+        ).checkpoint(eager=True)
+        touched_days = _values(touched.select("day_key").distinct())
 
-        all_partials = stores.read_store(spark, partials_dir, PARTIALS_SCHEMA)
-        in_touched = all_partials.join(touched, ["day_key", "hour_key"], "left_semi")
+        partials_now = stores.read_store(spark, partials_dir, PARTIALS_SCHEMA).where(F.col("day_key").isin(touched_days))
+        # touched holds at most one row per hour of the log's span: safe to broadcast.
+        in_touched = partials_now.join(F.broadcast(touched), ["day_key", "hour_key"], "left_semi").checkpoint(eager=True)
+        file_groups = _values(in_touched.select("file_group").distinct())
         # The current copy of each file: its latest delivery, and of repeats of
         # that same delivery (equal landed_at) the one from the latest batch.
         latest = (
-            all_deliveries.join(in_touched.select("file_path").distinct(), "file_path", "left_semi")
+            deliveries_of(file_groups)
+            .join(in_touched.select("file_path").distinct(), "file_path", "left_semi")
             .groupBy("file_path")
             .agg(F.max(F.struct("landed_at", "batch")).alias("latest"))
         )
