@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplog.session import checkpointed
+
 from shoplog.operators import events as ev
 from shoplog.operators import sales
 from shoplog.plans import stores
@@ -42,7 +44,7 @@ def quarantine_job(processed: DataFrame, events_path: str, quarantine_path: str)
     checkpointed so both writes read the same parsed rows without parsing twice.
     Returns the quarantine read back."""
     spark = processed.sparkSession
-    parsed = ev.parse_events(processed).checkpoint(eager=True)
+    parsed = checkpointed(ev.parse_events(processed))
     clean, bad = ev.split_quarantine(parsed)
     clean.write.mode("overwrite").parquet(events_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
@@ -87,7 +89,7 @@ def collect_events_job(payloads: DataFrame, log_path: str, rejects_path: str, ru
     from shoplog.functions import timefmt
     from shoplog.sources import payloads as P
 
-    checked = P.with_body_check(payloads).checkpoint(eager=True)
+    checked = checkpointed(P.with_body_check(payloads))
     f = P.decoded_columns(F.col("_v"))
     ts = F.date_trunc("second", F.col("received_at"))
     events = checked.where(F.col("reason").isNull()).select(

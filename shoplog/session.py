@@ -38,3 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"shoplog-{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, its lineage cut,
+    so that later stages reading it twice neither recompute it nor depend on
+    executors that may be gone."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplog.session import checkpointed
+
 from shoplog import schemas
 from shoplog.functions import timefmt
 from shoplog.sources import payloads as P
@@ -18,7 +20,7 @@ def collect_batch(log_dir: str, rejects_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = common.batch_tag(batch_id)
-        checked = P.with_body_check(batch).checkpoint(eager=True)
+        checked = checkpointed(P.with_body_check(batch))
         f = P.decoded_columns(F.col("_v"))
         ts = F.date_trunc("second", F.col("received_at"))
         events = checked.where(F.col("reason").isNull()).select(

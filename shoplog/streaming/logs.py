@@ -13,6 +13,7 @@ from shoplog.operators import events as ev
 from shoplog.operators import sales
 from shoplog.plans import stores
 from shoplog.sources import logs
+from shoplog.session import checkpointed
 from shoplog.streaming import common
 
 DELIVERY_COLUMNS = ["file_path", "line_no", "value", "landed_at"]
@@ -129,16 +130,16 @@ def hourly_batch(state_dir: str, report_dir: str):
         tag = common.batch_tag(batch_id)
         rows = _delivered(batch)
         dims = rows.transform(ev.parse_events).transform(ev.purchase_events).transform(ev.with_sales_dimensions)
-        partials = (
+        partials = checkpointed(
             dims.groupBy("file_path", "landed_at", "hour", "product", "category")
             .agg(F.sum("price").cast("decimal(28,2)").alias("total_price"))
             .withColumn("file_group", file_group(F.col("file_path")))
             .withColumn("hour_key", timefmt.hour_key_of_label(F.col("hour")))
             .withColumn("day_key", F.substring("hour_key", 1, 8))
             .withColumn("batch", F.lit(tag))
-        ).checkpoint(eager=True)
+        )
         hours_of = partials.groupBy("file_path", "landed_at").agg(F.collect_set("hour_key").alias("hour_keys"))
-        deliveries = (
+        deliveries = checkpointed(
             rows.select("file_path", "landed_at", "file_group")
             .distinct()
             .join(hours_of, ["file_path", "landed_at"], "left")
@@ -149,7 +150,7 @@ def hourly_batch(state_dir: str, report_dir: str):
                 "file_group",
                 F.lit(tag).alias("batch"),
             )
-        ).checkpoint(eager=True)
+        )
         common.overwrite_own_partitions(partials, partials_dir, ["day_key", "batch"])
         common.overwrite_own_partitions(deliveries, deliveries_dir, ["file_group", "batch"])
 
@@ -164,17 +165,17 @@ def hourly_batch(state_dir: str, report_dir: str):
         earlier_hours = deliveries_of(batch_groups).join(batch_files, ["file_group", "file_path"], "left_semi").select(
             F.explode("hour_keys").alias("hour_key")
         )
-        touched = (
+        touched = checkpointed(
             partials.select("hour_key")
             .unionByName(earlier_hours)
             .distinct()
             .withColumn("day_key", F.substring("hour_key", 1, 8))
-        ).checkpoint(eager=True)
+        )
         touched_days = _values(touched.select("day_key").distinct())
 
         partials_now = stores.read_store(spark, partials_dir, PARTIALS_SCHEMA).where(F.col("day_key").isin(touched_days))
         # touched holds at most one row per hour of the log's span: safe to broadcast.
-        in_touched = partials_now.join(F.broadcast(touched), ["day_key", "hour_key"], "left_semi").checkpoint(eager=True)
+        in_touched = checkpointed(partials_now.join(F.broadcast(touched), ["day_key", "hour_key"], "left_semi"))
         file_groups = _values(in_touched.select("file_group").distinct())
         # The current copy of each file: its latest delivery, and of repeats of
         # that same delivery (equal landed_at) the one from the latest batch.
