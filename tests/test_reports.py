@@ -120,3 +120,20 @@ def test_category_series_labels(spark):
     )
     got = {r.category: [(p.product, p.label) for p in r.points] for r in sales.category_series(totals).collect()}
     assert got == {"Books": [("A", "7.50"), ("B", "85.95")], "Clothes": [("N", None), ("Z", "1234567.89")]}
+
+
+def test_hot_partition_is_split_across_files(spark, scratch_dir):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    df = spark.range(20000).withColumn(
+        "hour_key", F.when(F.col("id") < 18000, F.lit("2025030109")).otherwise(F.lit("2025030110"))
+    )
+    stores.cluster_for_write(df, ["hour_key"], rows_per_file=5000).write.partitionBy("hour_key").parquet(
+        f"{scratch_dir}/out"
+    )
+    hot = glob.glob(f"{scratch_dir}/out/hour_key=2025030109/*.parquet")
+    cold = glob.glob(f"{scratch_dir}/out/hour_key=2025030110/*.parquet")
+    assert (len(hot), len(cold)) == (4, 1)
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 20000
