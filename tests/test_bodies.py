@@ -59,7 +59,7 @@ def test_decoded_fields(spark):
 
 
 def js_text(value) -> str:
-    """The browser's String(value) for decoded JSON values (reference model)."""
+    """A model of the browser's String(value) for decoded JSON values."""
     if value is None:
         return "null"
     if value is True:
