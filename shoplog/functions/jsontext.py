@@ -18,13 +18,40 @@ def parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+# How a complete JSON text of each kind ends (before trailing white space).
+_KIND_END = {
+    "OBJECT": r"\}\s*$",
+    "ARRAY": r"\]\s*$",
+    "STRING": r"\"\s*$",
+    "BOOLEAN": r"(true|false)\s*$",
+    "VOID": r"null\s*$",
+}
+_NUMBER_END = r"[0-9]\s*$"
+
+
+def ends_as_its_kind(body: Column, v: Column) -> Column:
+    """True when nothing follows the parsed value: the body ends the way a JSON
+    text of the value's kind ends.  The variant parser stops after the first
+    value, so '{"a":1} x' would otherwise count as an object."""
+    k = kind(v)
+    expr = None
+    for name, pattern in _KIND_END.items():
+        cond = (k == name) & body.rlike(pattern)
+        expr = cond if expr is None else (expr | cond)
+    return expr | (~k.isin(*_KIND_END) & body.rlike(_NUMBER_END))
+
+
 def with_parsed(df, body: str = "body", name: str = "_v"):
-    """Adds ``name``, the body parsed once into a VARIANT.
+    """Adds ``name``, the body parsed once into a VARIANT (NULL when it is not
+    one complete JSON text).
 
     The parse is produced by a one-row ``inline`` (a Generate node), so
     filters on it stay above the parse instead of being pushed below with
     the parse copied into each condition: every body is parsed exactly once."""
-    return df.select("*", F.inline(F.array(F.struct(parsed(F.col(body)).alias(name)))))
+    raw = f"{name}_raw"
+    staged = df.select("*", F.inline(F.array(F.struct(parsed(F.col(body)).alias(raw)))))
+    complete = F.when(ends_as_its_kind(F.col(body), F.col(raw)), F.col(raw))
+    return staged.withColumn(name, complete).drop(raw)
 
 
 def kind(v: Column) -> Column:

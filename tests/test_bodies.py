@@ -27,13 +27,14 @@ BODIES = [
     '{"action":"BUY","price":1e21,"product":"Huge","route":"A home","agent":"X"}',
     " {} ",
     '{"action":"BUY",',
+    '{"action":"BUY"} trailing',
     "[1,2]",
     '"text"',
     "",
     "   ",
     None,
 ]
-REASONS = [None, None, None, None, None, None, "invalid_json", "not_object", "not_object", "missing", "missing", "missing"]
+REASONS = [None, None, None, None, None, None, "invalid_json", "invalid_json", "not_object", "not_object", "missing", "missing", "missing"]
 
 
 def payloads_df(spark):
