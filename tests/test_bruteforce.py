@@ -96,3 +96,30 @@ def test_late_corrections_match_brute_force(spark, deliveries):
         for r in sales.late_corrections(df).collect()
     }
     assert got == expected
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(delivery, min_size=2, max_size=8), st.integers(1, 3), st.data())
+def test_hourly_stream_batches_equal_batch_job(spark, deliveries, n_batches, data):
+    import tempfile
+
+    from shoplog.plans import stores
+    from shoplog.streaming import logs as slogs
+
+    rows = _rows(deliveries)
+    scratch = tempfile.mkdtemp(prefix="shoplog-stream-")
+    handle = slogs.hourly_batch(f"{scratch}/state", f"{scratch}/reports")
+    schema = "file_path string, line_no int, value string, landed_at timestamp"
+    # whole deliveries go to one batch each; batches arrive in any order
+    keys = sorted({(r[0], r[3]) for r in rows})
+    batch_of = {k: data.draw(st.integers(0, n_batches - 1)) for k in keys}
+    batches = [[r for r in rows if batch_of[(r[0], r[3])] == b] for b in range(n_batches)]
+    batches = [b for b in batches if b]
+    for batch_id, batch in enumerate(batches):
+        handle(spark.createDataFrame(batch, schema), batch_id)
+    replay = data.draw(st.integers(0, len(batches) - 1))
+    handle(spark.createDataFrame(batches[replay], schema), replay)
+    got = {
+        (r.hour, r.product, r.category): r.total_price for r in stores.read_hourly_reports(spark, f"{scratch}/reports").collect()
+    }
+    assert got == _hourly(_processed(rows))
