@@ -19,6 +19,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--input", required=True, help="folder of *.txt log files")
     s.add_argument("--output", required=True, help="report store (partitioned by date and hour)")
     s.add_argument("--recursive", action="store_true", help="also read files in sub-folders")
+    s.add_argument("--parsed", help="also write every parsed line, with its parse_error flag, here")
 
     s = sub.add_parser("range-report", help="totals per product and category for a date range")
     s.add_argument("--reports", required=True, help="folder of yyyyMMddHH.txt report files, or a report store")
@@ -78,7 +79,7 @@ def main(argv=None) -> int:
     from shoplog.sources import logs, reports
 
     if args.job == "hourly-sales":
-        jobs.run_hourly_sales_job(spark, args.input, args.output, args.recursive)
+        jobs.run_hourly_sales_job(spark, args.input, args.output, args.recursive, args.parsed)
     elif args.job == "range-report":
         first, last = sales.validate_range(args.start, args.end)
         if args.store:

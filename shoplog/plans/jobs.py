@@ -20,27 +20,34 @@ from shoplog.sources import logs
 from shoplog.sources import payloads as P
 
 
-def hourly_sales_job(lines: DataFrame, store_path: str) -> DataFrame:
-    """The hourly batch job over parsed-able log lines (``value`` column).
+def hourly_sales_job(lines: DataFrame, store_path: str, parsed_path: str | None = None) -> DataFrame:
+    """The hourly batch job over log lines (``value`` column).
 
     Totals purchases per hour, product and category and writes them to the
     report store partitioned by report_date and hour_key, replacing only the
     hours produced; every other stored hour stays.  Rerunning on the same
-    input gives the same store.  Returns the store read back, ordered."""
-    hourly = sales.hourly_sales(lines)
-    stores.write_hourly_reports(hourly, store_path)
+    input gives the same store.  With ``parsed_path`` every parsed line, with
+    its ``parse_error`` flag, is also written there, so purchases left out of
+    the totals (no valid time) stay visible; the lines are then parsed once,
+    through a checkpoint.  Returns the store read back, ordered."""
     spark = lines.sparkSession
+    parsed = ev.parse_events(lines)
+    if parsed_path is not None:
+        parsed = checkpointed(parsed)
+        parsed.write.mode("overwrite").parquet(parsed_path)
+    dims = parsed.transform(ev.purchase_events).transform(ev.with_sales_dimensions)
+    stores.write_hourly_reports(sales.hourly_totals(dims), store_path)
     return sales.order_hourly(stores.read_hourly_reports(spark, store_path))
 
 
 def run_hourly_sales_job(
-    spark: SparkSession, input_path: str, store_path: str, recursive: bool = False
+    spark: SparkSession, input_path: str, store_path: str, recursive: bool = False, parsed_path: str | None = None
 ) -> DataFrame:
     """One command taking input and output locations: reads the '*.txt' files
     of a log folder (a missing or empty folder writes nothing) and runs
     :func:`hourly_sales_job`."""
     lines = logs.read_log_folder(spark, input_path, recursive=recursive)
-    return hourly_sales_job(lines, store_path)
+    return hourly_sales_job(lines, store_path, parsed_path)
 
 
 def quarantine_job(processed: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:

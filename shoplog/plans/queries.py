@@ -123,9 +123,10 @@ def range_totals_from_logs(
 
 
 def hourly_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly batch job into an empty report store, read back."""
-    store = fresh_dir(spark, "reports")
-    return jobs.hourly_sales_job(_processed(spark, tables_dir), store)
+    """The hourly batch job into an empty report store, read back (the parsed
+    lines, malformed ones included, are written beside it)."""
+    out = fresh_dir(spark, "hourly-job")
+    return jobs.hourly_sales_job(_processed(spark, tables_dir), f"{out}/reports", f"{out}/parsed")
 
 
 def store_range_report(
