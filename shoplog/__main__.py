@@ -64,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--state", help="state folder (hourly-stream) or rejects folder (collect-stream)")
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--every", help="processing-time trigger, e.g. '1 hour'; default: catch up and stop")
+        s.add_argument(
+            "--source", choices=("rows", "text"), default="rows",
+            help="landed Parquet rows, or the collector's *.txt files (ingest-stream, hourly-stream)",
+        )
     return p
 
 
@@ -111,9 +115,11 @@ def main(argv=None) -> int:
 
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
         if args.job == "ingest-stream":
-            q = streams.ingest_logs_stream(spark, args.landing, args.output, args.checkpoint, trigger)
+            q = streams.ingest_logs_stream(spark, args.landing, args.output, args.checkpoint, trigger, source=args.source)
         elif args.job == "hourly-stream":
-            q = streams.hourly_sales_stream(spark, args.landing, args.output, args.state, args.checkpoint, trigger)
+            q = streams.hourly_sales_stream(
+                spark, args.landing, args.output, args.state, args.checkpoint, trigger, source=args.source
+            )
         else:
             q = collector.collect_events_stream(spark, args.landing, args.output, args.state, args.checkpoint, trigger)
         q.awaitTermination()

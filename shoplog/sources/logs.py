@@ -66,3 +66,47 @@ def read_log_folder(spark: SparkSession, path: str, recursive: bool = False) ->
             raise
         return spark.createDataFrame([], "file_path string, value string")
     return df.select(F.col("_metadata.file_path").alias("file_path"), "value")
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Whole text files (``value`` = file content, ``file_path``,
+    ``landed_at``) as numbered lines: one row per line, ``line_no`` 1-based,
+    split only at line feeds (a carriage return stays part of its line); the
+    empty piece after a final line feed is not a line."""
+    pieces = F.split(F.col("value"), "\n", -1)
+    ends_with_break = F.col("value").endswith("\n")
+    lines = files.select(
+        "file_path",
+        "landed_at",
+        F.posexplode(pieces).alias("pos", "line"),
+        F.size(pieces).alias("n"),
+        ends_with_break.alias("ends_with_break"),
+    )
+    last_empty = (F.col("pos") == F.col("n") - 1) & F.col("ends_with_break")
+    return lines.where(~last_empty & ~((F.col("n") == 1) & (F.col("line") == ""))).select(
+        "file_path",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        F.col("line").alias("value"),
+        "landed_at",
+    )
+
+
+def text_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed '*.txt' log files under ``log_dir`` (recursively) as
+    delivery rows (file_path, line_no, value, landed_at).  Each file is read
+    whole, which per-second collector files keep small; its modification time
+    is its landing time."""
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.txt")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(log_dir).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
+    )
+    return file_lines(files)

@@ -39,6 +39,15 @@ def _delivered(batch: DataFrame) -> DataFrame:
 # --- the processed store -------------------------------------------------------
 
 
+def _deliveries_stream(spark: SparkSession, landing_dir: str, source: str, max_files_per_trigger: int | None):
+    """Delivery rows from ``landing_dir``: ``source="rows"`` reads landed
+    Parquet rows of the log_lines shape, ``source="text"`` reads the
+    collector's own '*.txt' files (recursively), numbering their lines."""
+    if source == "text":
+        return logs.text_file_stream(spark, landing_dir, max_files_per_trigger)
+    return common.landing_stream(spark, landing_dir, schemas.LOG_LINES, max_files_per_trigger)
+
+
 def ingest_batch(store_dir: str):
     """foreachBatch handler: lands a batch's deliveries in the processed store
     under (file_group, batch) partitions."""
@@ -57,11 +66,12 @@ def ingest_logs_stream(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: str = "rows",
 ):
     """Streams newly landed log deliveries into the processed store, once each.
     Non-'*.txt' files are ignored.  Read the store with
     :func:`read_processed_store`: a redelivered file replaces its earlier copy."""
-    stream = common.landing_stream(spark, landing_dir, schemas.LOG_LINES, max_files_per_trigger)
+    stream = _deliveries_stream(spark, landing_dir, source, max_files_per_trigger)
     return common.start(stream, ingest_batch(store_dir), checkpoint_dir, trigger, "ingest_logs")
 
 
@@ -202,6 +212,7 @@ def hourly_sales_stream(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: str = "rows",
 ):
     """Keeps the hourly report store current as log deliveries land.
 
@@ -209,5 +220,5 @@ def hourly_sales_stream(
     file replaces its earlier copy and is never counted twice.  Each batch
     rewrites only the hours it touches; replays and restarts converge to the
     same store."""
-    stream = common.landing_stream(spark, landing_dir, schemas.LOG_LINES, max_files_per_trigger)
+    stream = _deliveries_stream(spark, landing_dir, source, max_files_per_trigger)
     return common.start(stream, hourly_batch(state_dir, report_dir), checkpoint_dir, trigger, "hourly_sales")

@@ -108,3 +108,19 @@ def test_hourly_handler_empties_an_hour_left_without_sales(spark, scratch_dir):
     # the file comes again and now holds only a hover: hour 09 has no sales left
     handle(_rows(spark, [(f, 1, "2025/03/01 09:00:00|HOVER|Chrome|Lamp|10.1|Home home", T(2025, 3, 2))]), 1)
     assert _store(spark, reports) == [("2025/03/01 10", "Rug", "Home", D("2.00"))]
+
+
+def test_ingest_stream_from_text_files(spark, scratch_dir):
+    logs_dir, store, ckpt = f"{scratch_dir}/logs", f"{scratch_dir}/processed", f"{scratch_dir}/ckpt"
+    os.makedirs(f"{logs_dir}/n0/2025030109")
+    with open(f"{logs_dir}/n0/2025030109/20250301090000.txt", "w") as fh:
+        fh.write("2025/03/01 09:00:00|BUY|Chrome|Lamp|10.1|Home home\r\n2025/03/01 09:00:00|HOVER|Chrome|Lamp|10.1|Home home\n")
+    with open(f"{logs_dir}/n0/2025030109/20250301090000.log", "w") as fh:
+        fh.write("not a log line\n")
+    q = slogs.ingest_logs_stream(spark, logs_dir, store, ckpt, source="text")
+    q.awaitTermination()
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.value) for r in slogs.read_processed_store(spark, store).collect())
+    assert got == [
+        ("20250301090000.txt", 1, "2025/03/01 09:00:00|BUY|Chrome|Lamp|10.1|Home home\r"),
+        ("20250301090000.txt", 2, "2025/03/01 09:00:00|HOVER|Chrome|Lamp|10.1|Home home"),
+    ]
