@@ -22,7 +22,7 @@ T0 = dt.datetime(2025, 3, 1, 9, 30, 15, 250000)
 BODIES = [
     '{"action":"BUY","product":"Lamp","price":19.99,"route":"Home home","agent":"Chrome"}',
     '{"agent":"Safari","route":"Books details","price":"19.99","product":"Caf\\u00e9","action":"BUY","extra":1}',
-    '{"action":"HOVER","product":{"title":"x"},"price":null,"route":["a",1,null],"agent":true}',
+    '{"action":"HOVER","product":{"title":"x"},"price":null,"route":["a",1,null,[2.5,[null,"b"]],{}],"agent":true}',
     '{"action":"BUY","price":64.0,"product":"Big","route":"A home"}',
     '{"action":"BUY","price":1e21,"product":"Huge","route":"A home","agent":"X"}',
     " {} ",
