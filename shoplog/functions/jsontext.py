@@ -29,11 +29,10 @@ _KIND_END = {
 _NUMBER_END = r"[0-9]\s*$"
 
 
-def ends_as_its_kind(body: Column, v: Column) -> Column:
+def ends_as_its_kind(body: Column, k: Column) -> Column:
     """True when nothing follows the parsed value: the body ends the way a JSON
-    text of the value's kind ends.  The variant parser stops after the first
-    value, so '{"a":1} x' would otherwise count as an object."""
-    k = kind(v)
+    text of the value's kind ``k`` ends.  The variant parser stops after the
+    first value, so '{"a":1} x' would otherwise count as an object."""
     expr = None
     for name, pattern in _KIND_END.items():
         cond = (k == name) & body.rlike(pattern)
@@ -41,17 +40,30 @@ def ends_as_its_kind(body: Column, v: Column) -> Column:
     return expr | (~k.isin(*_KIND_END) & body.rlike(_NUMBER_END))
 
 
-def with_parsed(df, body: str = "body", name: str = "_v"):
+def _materialise(df, column: Column, name: str):
+    """Adds ``column`` as ``name`` through a one-row ``inline`` (a Generate
+    node): later filters read the computed value instead of Catalyst pushing
+    them below with the expression copied into every condition."""
+    return df.select("*", F.inline(F.array(F.struct(column.alias(name)))))
+
+
+def with_parsed(df, body: str = "body", name: str = "_v", kind_name: str = "_kind"):
     """Adds ``name``, the body parsed once into a VARIANT (NULL when it is not
-    one complete JSON text).
+    one complete JSON text), and ``kind_name``, its top-level kind.
 
-    The parse is produced by a one-row ``inline`` (a Generate node), so
-    filters on it stay above the parse instead of being pushed below with
-    the parse copied into each condition: every body is parsed exactly once."""
+    Both are computed once per row: the parse and the kind (whose
+    ``schema_of_variant`` walks the whole document) are each materialised by a
+    one-row ``inline``, so filters on them never repeat the work."""
     raw = f"{name}_raw"
-    staged = df.select("*", F.inline(F.array(F.struct(parsed(F.col(body)).alias(raw)))))
-    complete = F.when(ends_as_its_kind(F.col(body), F.col(raw)), F.col(raw))
-    return staged.withColumn(name, complete).drop(raw)
+    raw_kind = f"{kind_name}_raw"
+    staged = _materialise(df, parsed(F.col(body)), raw)
+    staged = _materialise(staged, kind(F.col(raw)), raw_kind)
+    complete = ends_as_its_kind(F.col(body), F.col(raw_kind))
+    return (
+        staged.withColumn(name, F.when(complete, F.col(raw)))
+        .withColumn(kind_name, F.when(complete, F.col(raw_kind)))
+        .drop(raw, raw_kind)
+    )
 
 
 def kind(v: Column) -> Column:
@@ -65,13 +77,14 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"^\s*$")
 
 
-def document_problem(body: Column, v: Column, wanted_kind: str, wrong_label: str) -> Column:
+def document_problem(body: Column, v: Column, k: Column, wanted_kind: str, wrong_label: str) -> Column:
     """'missing', 'invalid_json', ``wrong_label`` (valid JSON of another kind)
-    or NULL when the body (parsed as ``v``) is one JSON value of ``wanted_kind``."""
+    or NULL when the body (parsed as ``v``, of kind ``k``) is one JSON value of
+    ``wanted_kind``."""
     return (
         F.when(is_blank(body), F.lit(MISSING))
         .when(v.isNull(), F.lit(INVALID_JSON))
-        .when(kind(v) != wanted_kind, F.lit(wrong_label))
+        .when(k != wanted_kind, F.lit(wrong_label))
     )
 
 

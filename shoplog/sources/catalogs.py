@@ -25,12 +25,12 @@ DEFAULT_COVER_PREFIX = "https://covers.example.org/b/id/"
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
-def _flat_problem(body, v):
-    return J.document_problem(body, v, "ARRAY", WRONG_SHAPE)
+def _flat_problem(body, v, k):
+    return J.document_problem(body, v, k, "ARRAY", WRONG_SHAPE)
 
 
-def _nested_problem(body, v):
-    base = J.document_problem(body, v, "OBJECT", WRONG_SHAPE)
+def _nested_problem(body, v, k):
+    base = J.document_problem(body, v, k, "OBJECT", WRONG_SHAPE)
     return F.when(base.isNotNull(), base).when(J.field_kind(v, "works") != "ARRAY", F.lit(WRONG_SHAPE)).when(
         J.field(v, "works").isNull(), F.lit(WRONG_SHAPE)
     )
@@ -58,7 +58,7 @@ def flat_catalog(product_feeds: DataFrame, category: str = "Clothes") -> DataFra
     Titles, images and descriptions are kept only when JSON strings; the price
     only when a JSON number that fits decimal(18,2).  An element that is not an
     object gives a row of NULLs; an empty array gives none."""
-    docs = J.with_parsed(product_feeds).where(_flat_problem(F.col("body"), F.col("_v")).isNull())
+    docs = J.with_parsed(product_feeds).where(_flat_problem(F.col("body"), F.col("_v"), F.col("_kind")).isNull())
     elements = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     rows = _rows(docs, elements, category)
     e = F.col("e")
@@ -87,7 +87,7 @@ def cover_url(cover_id, prefix: str = DEFAULT_COVER_PREFIX):
 def nested_catalog(subject_feeds: DataFrame, category: str = "Books", cover_prefix: str = DEFAULT_COVER_PREFIX) -> DataFrame:
     """Product rows of subject documents (an object holding a ``works``
     array).  The feed has no price, image or description."""
-    docs = J.with_parsed(subject_feeds).where(_nested_problem(F.col("body"), F.col("_v")).isNull())
+    docs = J.with_parsed(subject_feeds).where(_nested_problem(F.col("body"), F.col("_v"), F.col("_kind")).isNull())
     works = F.try_variant_get(F.col("_v"), "$.works", "array<variant>")
     rows = _rows(docs, works, category)
     e = F.col("e")
@@ -107,10 +107,10 @@ def catalog_doc_validation(product_feeds: DataFrame, subject_feeds: DataFrame) -
     """Documents no product row can be read from, for a reason other than an
     empty list: 'missing', 'invalid_json' or 'wrong_shape'."""
     flat = J.with_parsed(product_feeds).select(
-        F.lit("products").alias("feed"), "doc_id", _flat_problem(F.col("body"), F.col("_v")).alias("reason")
+        F.lit("products").alias("feed"), "doc_id", _flat_problem(F.col("body"), F.col("_v"), F.col("_kind")).alias("reason")
     )
     nested = J.with_parsed(subject_feeds).select(
-        F.lit("subjects").alias("feed"), "doc_id", _nested_problem(F.col("body"), F.col("_v")).alias("reason")
+        F.lit("subjects").alias("feed"), "doc_id", _nested_problem(F.col("body"), F.col("_v"), F.col("_kind")).alias("reason")
     )
     return flat.unionByName(nested).where(F.col("reason").isNotNull())
 
