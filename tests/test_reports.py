@@ -137,3 +137,27 @@ def test_hot_partition_is_split_across_files(spark, scratch_dir):
     cold = glob.glob(f"{scratch_dir}/out/hour_key=2025030110/*.parquet")
     assert (len(hot), len(cold)) == (4, 1)
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 20000
+
+
+def test_quarantine_and_archive_reruns_change_nothing(spark, scratch_dir):
+    from shoplog.plans import jobs
+
+    lines = report_df(spark, [
+        ("logs/n/2025030109/a.txt", 1, "2025/03/01 09:00:00|BUY|Chrome|Lamp|10.1|Home home"),
+        ("logs/n/2025030109/a.txt", 2, "junk"),
+        ("logs/n/2025030109/a.txt", 3, "2025/03/01 09:00:01|BUY|Chrome|Rug|x|Home home"),
+    ])
+    for _ in range(2):
+        bad = jobs.quarantine_job(lines, f"{scratch_dir}/events", f"{scratch_dir}/quarantine")
+        assert sorted((r.line_no, r.parse_error) for r in bad.collect()) == [(2, "bad_timestamp"), (3, "bad_price")]
+        assert [r.line_no for r in spark.read.parquet(f"{scratch_dir}/events").collect()] == [1]
+
+    archive = report_df(spark, [
+        ("o/2025030109.txt", 1, "2025/03/01 09|Lamp|Home|1.5"),
+        ("o/2025030109.txt", 2, "2025/03/01 09|Lamp|Home|2"),
+        ("o/notes.txt", 1, "2025/03/01 09|Lamp|Home|9"),
+    ])
+    rows = reports.dated_report_rows(archive)
+    first = sorted(tuple(r) for r in jobs.import_report_archive(rows, f"{scratch_dir}/store").collect())
+    again = sorted(tuple(r) for r in jobs.import_report_archive(rows, f"{scratch_dir}/store").collect())
+    assert first == again == [(dt.date(2025, 3, 1), "2025/03/01 09", "Lamp", "Home", D("3.50"), "2025030109")]
