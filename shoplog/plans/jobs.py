@@ -28,13 +28,14 @@ def hourly_sales_job(lines: DataFrame, store_path: str, parsed_path: str | None
     hours produced; every other stored hour stays.  Rerunning on the same
     input gives the same store.  With ``parsed_path`` every parsed line, with
     its ``parse_error`` flag, is also written there, so purchases left out of
-    the totals (no valid time) stay visible; the lines are then parsed once,
-    through a checkpoint.  Returns the store read back, ordered."""
+    the totals (no valid time) stay visible; the totals are then computed from
+    that written table, so the lines are parsed once.  Returns the store read
+    back, ordered."""
     spark = lines.sparkSession
     parsed = ev.parse_events(lines)
     if parsed_path is not None:
-        parsed = checkpointed(parsed)
         parsed.write.mode("overwrite").parquet(parsed_path)
+        parsed = spark.read.parquet(parsed_path)
     dims = parsed.transform(ev.purchase_events).transform(ev.with_sales_dimensions)
     stores.write_hourly_reports(sales.hourly_totals(dims), store_path)
     return sales.order_hourly(stores.read_hourly_reports(spark, store_path))
