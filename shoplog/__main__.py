@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--checkpoint", required=True)
+    s.add_argument("--every", default="1 hour", help="interval between runs (default: '1 hour')")
 
     for name, helptext in (
         ("ingest-stream", "lands delivered log rows in the processed store"),
@@ -108,7 +109,7 @@ def main(argv=None) -> int:
     elif args.job == "schedule-hourly":
         from shoplog.streaming.schedule import scheduled_hourly_sales
 
-        scheduled_hourly_sales(spark, args.input, args.output, args.checkpoint).awaitTermination()
+        scheduled_hourly_sales(spark, args.input, args.output, args.checkpoint, args.every).awaitTermination()
     else:
         from shoplog.streaming import collector
         from shoplog.streaming import logs as streams
