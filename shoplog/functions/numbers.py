@@ -32,8 +32,10 @@ def parse_amount(text: Column, price_type: str = PRICE_TYPE) -> Column:
 
 
 def two_decimal_label(amount: Column) -> Column:
-    """Exactly two decimals, half-up, no thousands separator: 7.5 -> '7.50'."""
-    return F.round(amount.cast("decimal(38,4)"), 2).cast("decimal(38,2)").cast("string")
+    """Exactly two decimals, half-up, no thousands separator: 7.5 -> '7.50'.
+    Rounding happens in the amount's own decimal type, so no widening cast can
+    overflow."""
+    return F.round(amount, 2).cast("decimal(38,2)").cast("string")
 
 
 def python_float_text(amount: Column) -> Column:
