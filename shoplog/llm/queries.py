@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplog.llm import exact, lines, packing, quality, sharding, tokens
+from shoplog.llm import exact, language, lines, packing, quality, sharding, tokens, toxicity
 from shoplog.sources.tables import table
 
 SHARDS = 16
+TOXIC = 0.7
 
 
 def default_vocabulary() -> str:
@@ -68,3 +69,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary_path: str
     """Every document's pieces and their places in sequences of 1024 tokens."""
     docs = table(spark, tables_dir, "documents")
     return packing.pack(packing.text_pieces(docs, vocabulary_path or default_vocabulary()))
+
+
+def _fold(parts: int) -> Column:
+    """Which of ``parts`` equal parts of the documents a row belongs to."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % parts
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = table(spark, tables_dir, "documents")
+    model = language.fit(docs.where(_fold(5) != 0))
+    return language.identify(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labels."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(3) != 1))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
