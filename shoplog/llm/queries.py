@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplog.llm import exact, language, lines, packing, quality, sharding, tokens, toxicity
+from shoplog.llm import exact, language, lines, packing, passages, quality, sharding, tokens, toxicity
 from shoplog.sources.tables import table
 
 SHARDS = 16
@@ -91,3 +91,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words, how many of them repeat earlier passages, and a
+    digest of the words that are left."""
+    found = passages.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), "\t\n\x0b\f\r", "     "), " "), "")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))

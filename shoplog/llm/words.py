@@ -71,19 +71,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-@dataclass
-class Words:
-    """Words of consecutive texts: their hashes, byte bounds, and for each text
+def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of the texts in ``data`` begin and end, and for each text
     the bounds of its words in those arrays."""
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    bounds: np.ndarray
-
-
-def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """All words of the texts in ``data``; ``lower`` folds A-Z to a-z first."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.logical_not(_SPACE[data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
@@ -93,11 +83,34 @@ def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     joined = cuts[inside[cuts] & inside[cuts + 1]]
     begins[joined] = ends[joined] = True
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTES[_LOWER[data] if lower else data] * _power(_BASE, len(data)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends), np.searchsorted(starts, bounds)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each pair, from one running sum."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(values) + 1)[starts])
+
+
+@dataclass
+class Words:
+    """Hashes of the words of consecutive texts, and for each text the bounds of
+    its words."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    def text_of(self) -> np.ndarray:
+        """The number of the text that each word is in."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+
+def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
+    """All words of the texts in ``data``; ``lower`` folds A-Z to a-z first."""
+    starts, ends, of_texts = word_places(data, bounds)
+    return Words(range_hashes(_BYTES[_LOWER[data] if lower else data], starts, ends), of_texts)
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
