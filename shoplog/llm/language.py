@@ -142,3 +142,18 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                     )
 
     return given.mapInArrow(predict, columns)
+
+
+def keep_recognised(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` that ``identify`` does not reject, with all columns."""
+    if model is None:
+        return docs.limit(0)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in sliced(batch["text"], 1 << 20):
+                for first in range(0, len(texts), 512):
+                    near = model.cosines(gram_counts(*text_bytes(texts.slice(first, 512)))).max(axis=1) >= model.least_cosine
+                    yield batch.slice(start + first, len(near)).filter(pa.array(near))
+
+    return docs.where(has_letter(F.col("text"))).mapInArrow(keep, docs.schema)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplog.llm import exact, language, lines, packing, passages, quality, sharding, tokens, toxicity
+from shoplog.llm import exact, language, lines, neardup, packing, passages, quality, sharding, tokens, toxicity
 from shoplog.sources.tables import table
 
 SHARDS = 16
@@ -99,3 +99,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = passages.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), "\t\n\x0b\f\r", "     "), " "), "")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return neardup.near_duplicates(table(spark, tables_dir, "documents"), shingle=4).drop("copy")
