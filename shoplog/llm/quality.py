@@ -85,7 +85,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "n_words": F.size("_words").cast("long"),
-                "word_chars": (F.length("text") - _count_of(F.col("text"), SPACES)).cast("long"),
+                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                 "n_symbols": _count_of(F.col("text"), SYMBOLS).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
@@ -95,17 +95,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with a word: its place in the document, the hash of
-    its text in lower case and without outer spaces, and its number of words."""
-    lines = F.transform(
-        F.filter(F.split("text", "\n"), _has_word),
-        lambda line: F.struct(
-            F.xxhash64(F.lower(F.trim(F.translate(line, SPACES, " " * len(SPACES))))).alias("line"),
-            F.size(_split_words(line)).alias("words"),
-        ),
-    )
-    return docs.select("doc", "host", F.posexplode(lines).alias("at", "x")).select("doc", "host", "at", "x.line", "x.words")
+def _lines(docs: DataFrame, counted: bool) -> DataFrame:
+    """A row for each line with a word: its place in the document, the hash of its
+    text in lower case and without outer spaces and, if ``counted``, its words."""
+    plain = F.split(F.lower(F.translate("text", "\t\x0b\f\r", "    ")), "\n")
+    lines = docs.select("doc", "host", F.posexplode(plain).alias("at", "line")).withColumn("line", F.trim("line")).where("line != ''")
+    words = {"words": F.size(F.array_remove(F.split("line", " "), ""))} if counted else {}
+    return lines.withColumns(words | {"line": F.xxhash64("line")})
 
 
 def judge_quality(
@@ -130,12 +126,12 @@ def judge_quality(
         "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
     ).withColumn("doc", row_key())
 
-    texts = _lines(given).select("host", "line", F.col("doc.text").alias("text")).distinct()
+    texts = _lines(given, counted=False).select("host", "line", F.col("doc.text").alias("text")).distinct()
     spread = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > line_documents)
     hosts = given.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     frequent = spread.join(hosts, "host").where(F.col("documents") > F.lit(line_part) * F.col("host_documents"))
     removed = (
-        _lines(given)
+        _lines(given, counted=True)
         .join(frequent.select("host", "line"), ["host", "line"])
         .dropDuplicates(["doc", "host", "at"])  # a row may be there twice
         .groupBy("doc", "host")
