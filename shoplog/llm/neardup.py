@@ -28,7 +28,8 @@ SHINGLE = 5
 PERCENT = 80
 BINS, BANDS = 128, 32
 # Texts of a bucket that all others in it are compared with.  Buckets of up to one
-# more text are compared in full.
+# more text are compared in full; in larger ones a link between two texts that are
+# both unlike all hubs of all 32 bands is not seen.
 HUBS = 8
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -112,12 +113,11 @@ def bucket_members(sets: DataFrame) -> DataFrame:
     return checkpointed(members.join(members.groupBy("set").agg(F.sum("size").alias("met")), "set").select("key", "set", "met"))
 
 
-def hub_pairs(members: DataFrame, after: int, hubs: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets, where ``b`` is a hub of a bucket of ``a`` that
-    comes after the first ``after`` ones, and in how many ``buckets`` it is."""
+def hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets, where ``b`` is one of the ``hubs`` hubs of a
+    bucket of ``a``, and in how many ``buckets`` it is."""
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "set"))
-    centres = members.withColumn("rank", rank).where(F.col("rank") <= hubs).where(F.col("rank") > after)
-    centres = centres.select("key", F.col("set").alias("b"), F.col("met").alias("most"))
+    centres = members.withColumn("rank", rank).where(F.col("rank") <= hubs).select("key", F.col("set").alias("b"), F.col("met").alias("most"))
     before = (F.col("most") > F.col("met")) | ((F.col("most") == F.col("met")) & (F.col("b") < F.col("set")))
     pairs = members.join(centres, "key").where(before)
     return pairs.groupBy(F.col("set").alias("a"), "b").agg(F.count(F.lit(1)).alias("buckets"))
@@ -172,26 +172,15 @@ def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
 
 
 def linked_sets(members: DataFrame, contents: DataFrame, percent: int, hubs: int = HUBS) -> DataFrame:
-    """The ``component`` of each linked set (``node``).
-
-    Each set is compared with the hub it met most, and then with the other hubs
-    that it is not grouped with by then.  Where buckets hold more sets, the number
-    of hubs is doubled until that links nothing more."""
-    pairs = checkpointed(hub_pairs(members, 0, hubs))
+    """The ``component`` of each linked set (``node``).  Each set is compared with
+    the hub it met most, and then with the other hubs that it is not grouped with
+    by then."""
+    pairs = checkpointed(hub_pairs(members, hubs))
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b"))
-    links = checkpointed(confirmed(best, contents, percent))
-    group = components(links)
-    pairs = _apart(pairs.join(best, ["a", "b"], "left_anti"), group)
-    while True:
-        found = checkpointed(confirmed(pairs, contents, percent))
-        if hubs > HUBS and found.isEmpty():
-            return group
-        # groups are stars already, so they stand for the links found before
-        group = components(found.unionByName(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        pairs = checkpointed(_apart(hub_pairs(members, hubs, 2 * hubs), group))
-        if pairs.isEmpty():
-            return group
-        hubs *= 2
+    group = components(confirmed(best, contents, percent))
+    found = confirmed(_apart(pairs.join(best, ["a", "b"], "left_anti"), group), contents, percent)
+    # groups are stars already, so they stand for the links found before
+    return components(found.unionByName(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
