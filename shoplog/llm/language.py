@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplog.llm.rows import sampled_texts
 from shoplog.llm.words import sliced, text_bytes
 
 UNKNOWN = "und"
@@ -87,16 +88,17 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTR
     """Learns from ``text`` and ``lang``.  Of each language at most ``texts``
     texts are used, chosen by their hash.  Returns None if no text is labelled."""
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
-    languages = [r["lang"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    found = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    languages = [r["lang"] for r in found]
     counts = []
-    for lang in languages:
-        own = usable.where(F.col("lang") == lang).select("text").orderBy(F.xxhash64("text")).limit(texts).toArrow()["text"].combine_chunks()
+    for r in found:
+        own = sampled_texts(usable.where(F.col("lang") == r["lang"]), r["count"], texts).toArrow()["text"].combine_chunks()
         own = own.chunk(0) if isinstance(own, pa.ChunkedArray) else own
         counts.append(np.vstack([gram_counts(*text_bytes(part)) for _, part in sliced(own)]))
     if not languages:
         return None
-    found = sum((c > 0).sum(axis=0) for c in counts)
-    model = LanguageModel(languages, np.log((1 + sum(map(len, counts))) / (1 + found)).astype(np.float32), *[np.zeros(0)] * 2, 0.0)
+    within = sum((c > 0).sum(axis=0) for c in counts)
+    model = LanguageModel(languages, np.log((1 + sum(map(len, counts))) / (1 + within)).astype(np.float32), *[np.zeros(0)] * 2, 0.0)
     per_language = [clustered(model.vectors(c), centroids) for c in counts]
     model.centroids = np.vstack(per_language).astype(np.float32)
     model.language_of = np.repeat(np.arange(len(languages)), [len(c) for c in per_language])

@@ -32,8 +32,8 @@ STEP = 0.25
 # short ones still find room later) and falls by this part as it gets covered.
 SIZE_POWER = 1.05
 FALL = 0.05
-# Pieces that are ranked together in one task.
-RANKED = 50_000
+# Pieces of one length that are ranked together.  More are dealt out in shares.
+RANKED = 1000
 _LENGTH_UNIT = 1 << 40
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -182,8 +182,9 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, ranked: int = RANKED) -> D
         )
 
     # ranks within shares of a length, on top of the shares before
-    shares = sum(counts.values()) // ranked + 1
-    given = pieces.withColumn("_share", F.pmod(F.xxhash64(*pieces.columns), F.lit(shares)))
+    shares = F.lit([counts.get(length, 0) // ranked + 1 for length in range(1, sequence + 1)])
+    share = F.pmod(F.xxhash64(*pieces.columns), F.element_at(shares, F.col("length").cast("int")))
+    given = pieces.withColumn("_share", share)
     before = (
         given.groupBy("length", "_share")
         .agg(F.count(F.lit(1)).alias("_n"))

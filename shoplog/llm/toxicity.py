@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplog.llm.rows import sampled_texts
 from shoplog.llm.words import sliced, text_bytes
 
 # The classifier is fitted on at most this many labelled texts of each class.
@@ -112,8 +113,9 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 1) -> Toxi
     both classes every text scores as much as the share of toxic ones."""
     rng = np.random.default_rng(seed)
     usable = labelled.where(F.col("text").isNotNull()).select("text", "toxic")
+    found = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     classes = [
-        [r["text"] for r in usable.where(F.col("toxic") == c).orderBy(F.xxhash64("text")).limit(texts).collect()] for c in (0, 1)
+        [r["text"] for r in sampled_texts(usable.where(F.col("toxic") == c), found.get(c, 0), texts).collect()] for c in (0, 1)
     ]
     sample = np.array([t.encode() for c in classes for t in c], dtype=object)
     toxic = np.repeat([0.0, 1.0], [len(c) for c in classes])
