@@ -11,26 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplog.llm.rows import row_key, with_text
+from shoplog.session import checkpointed
 
 LEAST_SITES = 10
 # Sketches of 2**6 registers: a relative error of about 13 %, here taken three times.
 SKETCH_BITS = 6
 NEAR = 0.4
+# Up to this many spread lines (8 bytes each) are sent to all tasks.
+BROADCAST = 1_000_000
 # A document is a copy of others, rather than a page with boilerplate, if more
 # than this part of its characters is in spread lines.
 MOST_REMOVED = 0.5
 
 
-def _hash(line: Column) -> Column:
-    """Lines are equal if they are after trimming and folding case; 0: no text."""
-    plain = F.lower(F.trim(F.translate(line, "\t\x0b\f\r", "    ")))
-    return F.when(plain == "", F.lit(0)).otherwise(F.xxhash64(plain))
+def _plain(text: Column) -> Column:
+    """Lines are equal if they are after folding case and trimming."""
+    return F.lower(F.translate(text, "\t\x0b\f\r", "    "))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     given = docs.select(row_key().alias("doc"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), "text")
-    lines = given.select("doc", "site", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _hash))).alias("line"))
-    return lines.where(F.col("line") != 0)
+    lines = given.select("doc", "site", F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
+    return lines.withColumn("line", F.trim("line")).where("line != ''").withColumn("line", F.xxhash64("line"))
 
 
 def spread_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
@@ -60,13 +62,19 @@ def remove_spread_lines(
     several sites carry: its text stays whole, for document-level deduplication
     to judge.  Null and empty texts and blank lines stay as they are, documents
     with a null site share one, and an empty table gives an empty one."""
+    spread = checkpointed(spread_lines(docs, site, least_sites))
+    if spread.count() <= BROADCAST:
+        spread = F.broadcast(spread)
     found = (
         _lines(docs, site)
-        .join(spread_lines(docs, site, least_sites), "line")
+        .join(spread, "line")
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("line").alias("_spread"))  # at most the lines of one document
     )
     keyed = docs.withColumn("_doc", row_key())
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_spread", _hash(line))), "\n")
-    cleaned = F.when(F.col("_spread").isNotNull() & (F.length(kept) >= (1 - most_removed) * F.length("text")), kept)
-    return with_text(keyed.join(found, "_doc", "left"), F.coalesce(cleaned, F.col("text"))).select(*docs.columns)
+    kept = F.filter(
+        F.split("text", "\n"), lambda line: ~F.array_contains("_spread", F.xxhash64(F.trim(_plain(line))))
+    )
+    joined = keyed.join(found, "_doc", "left").withColumn("_kept", F.when(F.col("_spread").isNotNull(), F.array_join(kept, "\n")))
+    cleaned = F.when(F.length("_kept") >= (1 - most_removed) * F.length("text"), F.col("_kept"))
+    return with_text(joined, F.coalesce(cleaned, F.col("text"))).select(*docs.columns)
