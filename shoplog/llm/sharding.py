@@ -40,12 +40,14 @@ def _ranges(bounds: np.ndarray):
     return place("key", "id")
 
 
-def _sampled(records: DataFrame, most: int) -> np.ndarray:
+def _sampled(records: DataFrame, most: int, total: int) -> np.ndarray:
     """``(key, id)`` of at most ``most`` records in order, each drawn with a chance
-    in proportion to its size.  The draw hangs on the record alone, so a task
-    that runs again draws the same."""
+    in proportion to its size; ``total`` is the sum of sizes.  The draw hangs on
+    the record alone, so a task that runs again draws the same."""
     chance = (F.pmod(F.xxhash64("key", "id", F.lit("sample")), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    rows = records.select("key", "id", (-F.log(chance) / F.col("size")).alias("turn")).orderBy("turn", "key", "id").limit(most)
+    drawn = records.select("key", "id", (-F.log(chance) / F.col("size")).alias("turn"))
+    # about twice as many rows as wanted are below this bound
+    rows = drawn.where(F.col("turn") <= (2 * most + 100) / total).orderBy("turn", "key", "id").limit(most)
     return np.sort(np.array([(r["key"], r["id"]) for r in rows.collect()], dtype=[("key", "i8"), ("id", "i8")]))
 
 
@@ -62,7 +64,7 @@ def _quantiles(sample: np.ndarray, parts: int) -> np.ndarray:
 def splitters(records: DataFrame, ranges: int, total: int, sample: int = SAMPLE) -> tuple[np.ndarray, list]:
     """Boundaries of at least ``ranges`` ranges, and rows and bytes of each range.
     Ranges of over twice the mean are subdivided until none is left that can be."""
-    bounds = _quantiles(_sampled(records, max(sample, 32 * ranges)), ranges)
+    bounds = _quantiles(_sampled(records, max(sample, 32 * ranges), total), ranges)
     most = 2 * total / ranges
     while True:
         placed = records.withColumn("range", _ranges(bounds))
@@ -72,7 +74,7 @@ def splitters(records: DataFrame, ranges: int, total: int, sample: int = SAMPLE)
         overfull = [r for r in measured if r["bytes"] > most and r["places"] > 1]
         added = [bounds]
         for r in overfull:
-            drawn = _sampled(placed.where(F.col("range") == r["range"]), sample)
+            drawn = _sampled(placed.where(F.col("range") == r["range"]), sample, r["bytes"])
             parts = int(r["bytes"] // (total / ranges)) + 1
             added.append(np.unique(drawn[(np.arange(1, parts) * len(drawn)) // parts]))
         finer = np.unique(np.concatenate(added))
