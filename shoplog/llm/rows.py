@@ -26,5 +26,5 @@ def sampled_texts(rows: DataFrame, count: int, most: int) -> DataFrame:
     """``text`` of at most ``most`` of ``count`` rows, those with the least hashes.
     A bound on the hash leaves a few times as many before they are put in order."""
     turn = F.shiftrightunsigned(F.xxhash64("text"), 1)
-    bound = min(1.0, (4 * most + 100) / max(count, 1))
-    return rows.where(turn <= int(bound * (2**63 - 1))).orderBy(turn, "text").select("text").limit(most)
+    bound = min((1 << 63) - 1, (1 << 63) * (4 * most + 100) // max(count, 1))
+    return rows.where(turn <= bound).orderBy(turn, "text").select("text").limit(most)
