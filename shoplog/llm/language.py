@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplog.llm.rows import sampled_texts
+from shoplog.llm.rows import sampled
 from shoplog.llm.words import sliced, text_bytes
 
 UNKNOWN = "und"
@@ -92,7 +92,7 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTR
     languages = [r["lang"] for r in found]
     counts = []
     for r in found:
-        own = sampled_texts(usable.where(F.col("lang") == r["lang"]), r["count"], texts).toArrow()["text"].combine_chunks()
+        own = sampled(usable.where(F.col("lang") == r["lang"]).select("text"), "text", r["count"], texts).toArrow()["text"].combine_chunks()
         own = own.chunk(0) if isinstance(own, pa.ChunkedArray) else own
         counts.append(np.vstack([gram_counts(*text_bytes(part)) for _, part in sliced(own)]))
     if not languages:

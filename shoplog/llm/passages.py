@@ -33,7 +33,7 @@ from shoplog.session import fresh_dir
 WINDOW = 20
 SEED = 5
 # Blocks that a task compares before it sends them on.
-HELD = 1_000_000
+HELD = 500_000
 
 # A place is a row (its id, and 31 bits of its text's hash where ids repeat) and a
 # word in it; places are in the order in which passages count as earlier.

@@ -87,7 +87,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from two thirds of the labels."""
     docs = table(spark, tables_dir, "documents")
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(3) != 1))
+    model = toxicity.fit(toxicity.training_sample(docs, labels.where(_fold(3) != 1)))
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )

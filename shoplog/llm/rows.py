@@ -22,9 +22,9 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns(changed)
 
 
-def sampled_texts(rows: DataFrame, count: int, most: int) -> DataFrame:
-    """``text`` of at most ``most`` of ``count`` rows, those with the least hashes.
-    A bound on the hash leaves a few times as many before they are put in order."""
-    turn = F.shiftrightunsigned(F.xxhash64("text"), 1)
+def sampled(rows: DataFrame, column: str, count: int, most: int) -> DataFrame:
+    """At most ``most`` of ``count`` rows, those whose ``column`` has the least
+    hashes.  A bound on the hash leaves a few times as many to put in order."""
+    turn = F.shiftrightunsigned(F.xxhash64(column), 1)
     bound = min((1 << 63) - 1, (1 << 63) * (4 * most + 100) // max(count, 1))
-    return rows.where(turn <= bound).orderBy(turn, "text").select("text").limit(most)
+    return rows.where(turn <= bound).orderBy(turn, column).limit(most)

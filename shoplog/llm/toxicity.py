@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplog.llm.rows import sampled_texts
+from shoplog.llm.rows import sampled
 from shoplog.llm.words import sliced, text_bytes
 
 # The classifier is fitted on at most this many labelled texts of each class.
@@ -107,16 +107,23 @@ def _probability(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 1) -> ToxicityModel:
-    """Learns from ``text`` and ``toxic`` (0 or 1).  Of each class at most
-    ``texts`` texts are used, chosen by their hash.  Without labelled texts of
-    both classes every text scores as much as the share of toxic ones."""
-    rng = np.random.default_rng(seed)
-    usable = labelled.where(F.col("text").isNotNull()).select("text", "toxic")
-    found = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    classes = [
-        [r["text"] for r in sampled_texts(usable.where(F.col("toxic") == c), found.get(c, 0), texts).collect()] for c in (0, 1)
+def training_sample(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``texts`` documents of each class, chosen by
+    the hash of their ids in ``labels`` (``doc_id``, ``toxic``)."""
+    found = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    chosen = [
+        sampled(labels.where(F.col("toxic") == c).select("doc_id", "toxic").distinct(), "doc_id", found.get(c, 0), texts) for c in (0, 1)
     ]
+    ids = F.broadcast(chosen[0].unionByName(chosen[1]))  # twice ``texts`` rows at most
+    return docs.select("doc_id", "text").join(ids, "doc_id").select("text", "toxic")
+
+
+def fit(labelled: DataFrame, seed: int = 1) -> ToxicityModel:
+    """Learns from ``text`` and ``toxic`` (0 or 1) of a sample that the driver can
+    hold.  Without texts of both classes every text scores the same."""
+    rng = np.random.default_rng(seed)
+    rows = labelled.where(F.col("text").isNotNull()).orderBy("text").collect()
+    classes = [[r["text"] for r in rows if r["toxic"] == c] for c in (0, 1)]
     sample = np.array([t.encode() for c in classes for t in c], dtype=object)
     toxic = np.repeat([0.0, 1.0], [len(c) for c in classes])
     model = ToxicityModel(

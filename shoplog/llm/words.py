@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once: the hash arrays take about 40 times as much
 # memory.  A longer single text is still handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True

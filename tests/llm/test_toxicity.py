@@ -63,3 +63,11 @@ def test_odd_rows(odd_docs, no_docs, model):
     assert toxicity.score(no_docs, model).count() == 0
     unlabelled = toxicity.fit(no_docs.withColumn("toxic", F.lit(1)))
     assert {r["score"] for r in toxicity.score(odd_docs, unlabelled).collect()} == {0.5}
+
+
+def test_training_sample_is_bounded(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", None, None, 0) for i in range(500)], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(450)] + [(9999, 1), (7, None)], "doc_id long, toxic int")
+    sample = toxicity.training_sample(docs, labels, 50).collect()
+    assert sum(r["toxic"] for r in sample) in (49, 50) and sum(1 - r["toxic"] for r in sample) == 50
+    assert all((int(r["text"].split()[1]) % 5 == 0) == r["toxic"] for r in sample)
