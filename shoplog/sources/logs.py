@@ -91,6 +91,11 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+# File streams skip files dated more than this before the newest one; Spark's own
+# setting is a week, and logs land later than that.
+ANY_AGE = "36500d"
+
+
 def text_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed '*.txt' log files under ``log_dir`` (recursively) as
     delivery rows (file_path, line_no, value, landed_at).  Each file is read
@@ -98,6 +103,7 @@ def text_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: i
     is its landing time."""
     reader = (
         spark.readStream.format("text")
+        .option("maxFileAge", ANY_AGE)
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.txt")

@@ -86,14 +86,15 @@ def read_processed_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- the hourly report store ------------------------------------------------------
 
-PARTIALS_SCHEMA = T.StructType(
+PURCHASES_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
         T.StructField("landed_at", T.TimestampType()),
+        T.StructField("line_no", T.IntegerType()),
         T.StructField("hour", T.StringType()),
         T.StructField("product", T.StringType()),
         T.StructField("category", T.StringType()),
-        T.StructField("total_price", T.DecimalType(28, 2)),
+        T.StructField("price", T.DecimalType(18, 2)),
         T.StructField("file_group", T.StringType()),
         T.StructField("hour_key", T.StringType()),
         T.StructField("day_key", T.StringType()),
@@ -119,20 +120,19 @@ def _values(single_column: DataFrame) -> list:
 def hourly_batch(state_dir: str, report_dir: str):
     """foreachBatch handler keeping the hourly report store current.
 
-    1. Per delivery of the batch, partial purchase sums per (hour, product,
-       category) go to ``partials`` (partitioned by line day and batch), and
-       the delivery with the hours it touches goes to ``deliveries``
-       (partitioned by file group and batch).
+    1. The batch's purchase lines go to ``purchases`` (partitioned by line day and
+       batch), and each delivery with the hours it touches goes to
+       ``deliveries`` (partitioned by file group and batch).
     2. Touched hours are the batch's own hours plus the hours of earlier
        deliveries of the same files (a redelivery replaces their lines).
-    3. Each touched hour is recomputed from the partials of every file's latest
+    3. Each touched hour is recomputed from the purchases of every file's latest
        delivery and written with dynamic overwrite; other hours stay as they are.
        An hour left without sales (a shorter redelivery) is written as a
        tombstone row, which the store's reader drops.
 
-    A delivery's rows arrive together in one landing file, hence in one batch;
-    the same delivery seen again in a later batch replaces the earlier copy."""
-    partials_dir = f"{state_dir}/partials"
+    A delivery's rows may come in several batches: each of its lines counts once,
+    however often and in whatever parts it arrives."""
+    purchases_dir = f"{state_dir}/purchases"
     deliveries_dir = f"{state_dir}/deliveries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -140,15 +140,14 @@ def hourly_batch(state_dir: str, report_dir: str):
         tag = common.batch_tag(batch_id)
         rows = _delivered(batch)
         dims = rows.transform(ev.parse_events).transform(ev.purchase_events).transform(ev.with_sales_dimensions)
-        partials = checkpointed(
-            dims.groupBy("file_path", "landed_at", "hour", "product", "category")
-            .agg(F.sum("price").cast("decimal(28,2)").alias("total_price"))
+        purchases = checkpointed(
+            dims.select("file_path", "landed_at", "line_no", "hour", "product", "category", "price")
             .withColumn("file_group", file_group(F.col("file_path")))
             .withColumn("hour_key", timefmt.hour_key_of_label(F.col("hour")))
             .withColumn("day_key", F.substring("hour_key", 1, 8))
             .withColumn("batch", F.lit(tag))
         )
-        hours_of = partials.groupBy("file_path", "landed_at").agg(F.collect_set("hour_key").alias("hour_keys"))
+        hours_of = purchases.groupBy("file_path", "landed_at").agg(F.collect_set("hour_key").alias("hour_keys"))
         deliveries = checkpointed(
             rows.select("file_path", "landed_at", "file_group")
             .distinct()
@@ -161,7 +160,7 @@ def hourly_batch(state_dir: str, report_dir: str):
                 F.lit(tag).alias("batch"),
             )
         )
-        common.overwrite_own_partitions(partials, partials_dir, ["day_key", "batch"])
+        common.overwrite_own_partitions(purchases, purchases_dir, ["day_key", "batch"])
         common.overwrite_own_partitions(deliveries, deliveries_dir, ["file_group", "batch"])
 
         # Day lists below are bounded by the calendar (one entry per day of the
@@ -176,29 +175,26 @@ def hourly_batch(state_dir: str, report_dir: str):
             F.explode("hour_keys").alias("hour_key")
         )
         touched = checkpointed(
-            partials.select("hour_key")
+            purchases.select("hour_key")
             .unionByName(earlier_hours)
             .distinct()
             .withColumn("day_key", F.substring("hour_key", 1, 8))
         )
         touched_days = _values(touched.select("day_key").distinct())
 
-        partials_now = stores.read_store(spark, partials_dir, PARTIALS_SCHEMA).where(F.col("day_key").isin(touched_days))
+        purchases_now = stores.read_store(spark, purchases_dir, PURCHASES_SCHEMA).where(F.col("day_key").isin(touched_days))
         # touched holds at most one row per hour of the log's span: safe to broadcast.
-        in_touched = checkpointed(partials_now.join(F.broadcast(touched), ["day_key", "hour_key"], "left_semi"))
+        in_touched = checkpointed(purchases_now.join(F.broadcast(touched), ["day_key", "hour_key"], "left_semi"))
         file_groups = _values(in_touched.select("file_group").distinct())
-        # The current copy of each file: its latest delivery, and of repeats of
-        # that same delivery (equal landed_at) the one from the latest batch.
+        # The current copy of each file: the lines of its latest delivery.
         latest = (
             deliveries_of(file_groups)
             .join(in_touched.select("file_path").distinct(), "file_path", "left_semi")
             .groupBy("file_path")
-            .agg(F.max(F.struct("landed_at", "batch")).alias("latest"))
+            .agg(F.max("landed_at").alias("landed_at"))
         )
-        current = in_touched.join(latest, "file_path").where(
-            (F.col("landed_at") == F.col("latest.landed_at")) & (F.col("batch") == F.col("latest.batch"))
-        )
-        hourly = sales.hourly_totals(current.withColumnRenamed("total_price", "price"))
+        current = in_touched.join(latest, ["file_path", "landed_at"]).dropDuplicates(["file_path", "line_no"])
+        hourly = sales.hourly_totals(current)
         stores.write_hourly_reports_replacing(hourly, touched, report_dir)
 
     return handle

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplog.plans import jobs
+from shoplog.sources.logs import ANY_AGE
 
 
 def scheduled_hourly_sales(
@@ -19,7 +20,7 @@ def scheduled_hourly_sales(
     have landed since the last run.  Each batch reruns the whole batch job over
     every file in the folder, replacing the hours it produces, so a late file
     of any age corrects its hour at the next run."""
-    clock = spark.readStream.option("pathGlobFilter", "*.txt").text(log_dir)
+    clock = spark.readStream.option("pathGlobFilter", "*.txt").option("maxFileAge", ANY_AGE).text(log_dir)
 
     def run(_batch: DataFrame, _batch_id: int) -> None:
         jobs.run_hourly_sales_job(spark, log_dir, store_dir)

@@ -124,3 +124,30 @@ def test_ingest_stream_from_text_files(spark, scratch_dir):
         ("20250301090000.txt", 1, "2025/03/01 09:00:00|BUY|Chrome|Lamp|10.1|Home home\r"),
         ("20250301090000.txt", 2, "2025/03/01 09:00:00|HOVER|Chrome|Lamp|10.1|Home home"),
     ]
+
+
+def test_files_of_any_age_are_taken(spark, scratch_dir):
+    landing, store, reports = (f"{scratch_dir}/{x}" for x in ("landing", "processed", "reports"))
+    line = "2025/03/01 09:00:00|BUY|Chrome|Lamp|5|Home home"
+    for day, name in ((1, "20250301090000"), (2, "20250301090001")):
+        _rows(spark, [(f"logs/n/2025030109/{name}.txt", 1, line, T(2025, 3, day))]).coalesce(1).write.mode("append").parquet(landing)
+        if day == 1:
+            old = T.now().timestamp() - 30 * 86400
+            for name in os.listdir(landing):
+                os.utime(os.path.join(landing, name), (old, old))
+    slogs.ingest_logs_stream(spark, landing, store, f"{scratch_dir}/c1").awaitTermination()
+    assert slogs.read_processed_store(spark, store).count() == 2
+    slogs.hourly_sales_stream(spark, landing, reports, f"{scratch_dir}/state", f"{scratch_dir}/c2").awaitTermination()
+    assert _store(spark, reports) == [("2025/03/01 09", "Lamp", "Home", D("10.00"))]
+
+
+def test_a_delivery_split_over_two_batches_counts_in_full(spark, scratch_dir):
+    handle = slogs.hourly_batch(f"{scratch_dir}/state", f"{scratch_dir}/reports")
+    f = "logs/n/2025030109/20250301090000.txt"
+    parts = [
+        _rows(spark, [(f, n, f"2025/03/01 09:00:00|BUY|Chrome|Lamp|{price}|Home home", T(2025, 3, 1, 9, 1))])
+        for n, price in ((1, 10), (2, 5))
+    ]
+    for batch_id, rows in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[0])):
+        handle(rows, batch_id)
+    assert _store(spark, f"{scratch_dir}/reports") == [("2025/03/01 09", "Lamp", "Home", D("15.00"))]
