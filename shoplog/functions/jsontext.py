@@ -18,26 +18,15 @@ def parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-# How a complete JSON text of each kind ends (before trailing white space).
-_KIND_END = {
-    "OBJECT": r"\}\s*$",
-    "ARRAY": r"\]\s*$",
-    "STRING": r"\"\s*$",
-    "BOOLEAN": r"(true|false)\s*$",
-    "VOID": r"null\s*$",
-}
-_NUMBER_END = r"[0-9]\s*$"
-
-
-def ends_as_its_kind(body: Column, k: Column) -> Column:
-    """True when nothing follows the parsed value: the body ends the way a JSON
-    text of the value's kind ``k`` ends.  The variant parser stops after the
-    first value, so '{"a":1} x' would otherwise count as an object."""
-    expr = None
-    for name, pattern in _KIND_END.items():
-        cond = (k == name) & body.rlike(pattern)
-        expr = cond if expr is None else (expr | cond)
-    return expr | (~k.isin(*_KIND_END) & body.rlike(_NUMBER_END))
+def sole_value(body: Column, wrapped: Column) -> Column:
+    """The one JSON value that ``body`` consists of, or NULL.
+
+    The variant parser stops after the first value, so a body is parsed inside
+    brackets (``wrapped``) and inside an object.  Text after a value, such as a
+    second one or a closing bracket too many, breaks at least one of the two."""
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.when(alone & in_object, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _materialise(df, column: Column, name: str):
@@ -54,16 +43,12 @@ def with_parsed(df, body: str = "body", name: str = "_v", kind_name: str = "_kin
     Both are computed once per row: the parse and the kind (whose
     ``schema_of_variant`` walks the whole document) are each materialised by a
     one-row ``inline``, so filters on them never repeat the work."""
-    raw = f"{name}_raw"
-    raw_kind = f"{kind_name}_raw"
-    staged = _materialise(df, parsed(F.col(body)), raw)
-    staged = _materialise(staged, kind(F.col(raw)), raw_kind)
-    complete = ends_as_its_kind(F.col(body), F.col(raw_kind))
-    return (
-        staged.withColumn(name, F.when(complete, F.col(raw)))
-        .withColumn(kind_name, F.when(complete, F.col(raw_kind)))
-        .drop(raw, raw_kind)
-    )
+    # a repeated key is valid JSON; the last value counts
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = f"{name}_wrapped"
+    staged = _materialise(df, parsed(F.concat(F.lit("["), F.col(body), F.lit("]"))), wrapped)
+    staged = _materialise(staged, sole_value(F.col(body), F.col(wrapped)), name)
+    return _materialise(staged, kind(F.col(name)), kind_name).drop(wrapped)
 
 
 def kind(v: Column) -> Column:
@@ -109,13 +94,3 @@ def scalar_text(v: Column, name: str) -> Column:
 def string_field(v: Column, name: str) -> Column:
     """A field's value only when it is a JSON string."""
     return F.when(field_kind(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
-
-
-def number_field(v: Column, name: str, to_type: str) -> Column:
-    """A field's value only when it is a JSON number, as ``to_type`` (NULL when
-    out of range)."""
-    k = field_kind(v, name)
-    return F.when(
-        k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"),
-        F.try_variant_get(v, f"$.{name}", to_type),
-    )

@@ -15,9 +15,9 @@ RANGE_TOTAL_TYPE = "decimal(38,2)"
 
 # A plain decimal number: optional sign, digits with an optional point (or a
 # point and digits), optional exponent.  No spaces, no 'NaN', no 'Infinity'.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # What a double parse accepts beyond that: NaN and signed infinity.
-_DOUBLE_SPECIAL = r"^(NaN|-?Infinity)$"
+_DOUBLE_SPECIAL = r"^(NaN|-?Infinity)\z"
 
 
 def parse_amount(text: Column, price_type: str = PRICE_TYPE) -> Column:

@@ -29,9 +29,11 @@ def hourly_sales_job(lines: DataFrame, store_path: str, parsed_path: str | None
     input gives the same store.  With ``parsed_path`` every parsed line, with
     its ``parse_error`` flag, is also written there, so purchases left out of
     the totals (no valid time) stay visible; the totals are then computed from
-    that written table, so the lines are parsed once.  Returns the store read
-    back, ordered."""
+    that written table, so the lines are parsed once.  Without lines both tables
+    stay as they are.  Returns the store read back, ordered."""
     spark = lines.sparkSession
+    if lines.isEmpty():
+        return sales.order_hourly(stores.read_hourly_reports(spark, store_path))
     parsed = ev.parse_events(lines)
     if parsed_path is not None:
         parsed.write.mode("overwrite").parquet(parsed_path)
