@@ -14,15 +14,6 @@ BAD_PRICE = "bad_price"
 EVENT_FIELDS = ["ts", "action", "agent", "product", "price", "route"]
 
 
-def parse_line(line, price_type: str = numbers.PRICE_TYPE) -> dict:
-    """Column expressions of a log line's fields (each expression standalone).
-
-    The first 19 characters are the time.  The text from character 20 on is
-    split once at every '|': pieces 1-5 are action, agent, product, price and
-    route; piece 0 and pieces after 5 are ignored.  Nothing is trimmed."""
-    return _fields(timefmt.parse_log_time(line), text.split_pipes(F.substr(line, F.lit(20))), price_type)
-
-
 def _fields(ts, pieces, price_type: str) -> dict:
     price_text = text.piece(pieces, 4)
     price = numbers.parse_amount(price_text, price_type)

@@ -116,30 +116,6 @@ def category_series(totals: DataFrame) -> DataFrame:
     return totals.groupBy("category").agg(F.array_sort(F.collect_list(point)).alias("points"))
 
 
-def changed_totals(first: DataFrame, final: DataFrame) -> DataFrame:
-    """Rows of two hourly reports whose totals differ (NULL equals NULL; an
-    absent row differs from any present row), with both totals and presence."""
-    a = first.select(*HOURLY_KEYS, "total_price").alias("a")
-    b = final.select(*HOURLY_KEYS, "total_price").alias("b")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in HOURLY_KEYS]
-    joined = a.withColumn("in_first", F.lit(True)).alias("a").join(
-        b.withColumn("in_final", F.lit(True)).alias("b"), cond, "full_outer"
-    )
-    in_first = F.coalesce(F.col("a.in_first"), F.lit(False))
-    in_final = F.coalesce(F.col("b.in_final"), F.lit(False))
-    out = joined.select(
-        *[F.when(in_first, F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in HOURLY_KEYS],
-        F.col("a.total_price").alias("first_total"),
-        F.col("b.total_price").alias("final_total"),
-        in_first.alias("in_first"),
-        in_final.alias("in_final"),
-    )
-    return out.where(
-        (F.col("in_first") != F.col("in_final"))
-        | ~F.col("first_total").eqNullSafe(F.col("final_total"))
-    )
-
-
 def hourly_sales_in_days(processed: DataFrame, start: str, end: str) -> DataFrame:
     """Hourly totals of purchases whose own time falls on days start..end."""
     first, last = validate_range(start, end)
@@ -164,10 +140,12 @@ def late_corrections(log_lines: DataFrame) -> DataFrame:
     shuffled once, by file_path), and both reports come out of one aggregation
     with conditional sums - no second pass and no outer join."""
     lines = logs.txt_deliveries(log_lines.select("file_path", "line_no", "value", "landed_at"))
+    # Latest first, so that the frame of later landings only grows from row to row
+    # and its least value is carried along: linear in a file's deliveries.
     later = (
         Window.partitionBy("file_path")
-        .orderBy(F.unix_micros(F.col("landed_at")))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(-F.unix_micros(F.col("landed_at")))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     lines = lines.withColumn("next_landed_at", F.min("landed_at").over(later)).distinct()
     dims = (
