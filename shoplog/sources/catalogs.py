@@ -17,9 +17,7 @@ WRONG_SHAPE = "wrong_shape"
 # Declared shapes of the two feeds: only these fields are read, each only when
 # its JSON value has the declared type (a string where text is expected, a
 # number where an amount or id is expected); anything else reads as NULL.
-FLAT_DOCUMENT = "array<struct<title:string,price:decimal(18,2),image:string,description:string>>"
 FLAT_ITEM_FIELDS = {"title": "string", "price": numbers.PRICE_TYPE, "image": "string", "description": "string"}
-NESTED_DOCUMENT = "struct<works:array<struct<title:string,cover_id:bigint>>>"
 NESTED_WORK_FIELDS = {"title": "string", "cover_id": "bigint"}
 DEFAULT_COVER_PREFIX = "https://covers.example.org/b/id/"
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
