@@ -10,7 +10,10 @@ Texts with equal sets count once.  In a bucket, texts are not compared with each
 other but with its hubs, the texts that meet the most others in all their buckets:
 the original of many edited copies is closer to each of them than they are among
 themselves.  So the number of pairs grows with the number of texts, not with the
-square of a group.  Every link is confirmed on the full sets."""
+square of a group.  What hubs leave apart is compared by how it differs from them:
+a text that is unlike a hub can only be linked to texts that differ from the hub in
+some of the same shingles, and the rare ones of these name the pairs.  Every link is
+confirmed on the full sets."""
 
 from __future__ import annotations
 
@@ -28,8 +31,7 @@ SHINGLE = 5
 PERCENT = 80
 BINS, BANDS = 128, 32
 # Texts of a bucket that all others in it are compared with.  Buckets of up to one
-# more text are compared in full; in larger ones a link between two texts that are
-# both unlike all hubs of all 32 bands is not seen.
+# more text are compared in full.
 HUBS = 8
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -171,19 +173,68 @@ def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
     )
 
 
+def _around_hubs(members: DataFrame, group: DataFrame, hubs: int) -> DataFrame:
+    """Each ``set`` of the buckets that hubs left in several groups, with the first
+    ``hub`` of its bucket and the groups of both (``component``, ``of_hub``)."""
+    grouped = members.join(group.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    first = F.max(F.struct("met", F.bitwise_not("set").alias("turned"), "component"))
+    split = grouped.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), first.alias("first")
+    ).where((F.col("size") > hubs + 1) & (F.col("low") != F.col("high")))
+    split = split.select("key", F.bitwise_not("first.turned").alias("hub"), F.col("first.component").alias("of_hub"))
+    return grouped.join(split, "key").where("set != hub").select("hub", "of_hub", "set", "component").distinct()
+
+
+def pairs_beside_hubs(members: DataFrame, group: DataFrame, contents: DataFrame, percent: int, hubs: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be linked though ``a`` is unlike the first hub of
+    a bucket they share and ``group`` has them apart.
+
+    Let two sets of n and m shingles differ from the hub in c and d shingles.  They
+    are linked if they differ from each other in at most r * (n + m) shingles, where
+    r = (100 - percent) / (100 + percent).  So c and d have at least
+    (c + d - r * (n + m)) / 2 shingles in common, which is more than none if one of
+    the sets is unlike the hub.  With the differences of each set in the same order,
+    rare ones first, the first common one leaves room for the others behind it."""
+    of_set = contents.select("set", F.col("shingles").alias("x"))
+    of_hub = contents.select(F.col("set").alias("hub"), F.col("shingles").alias("y"))
+    both = _around_hubs(members, group, hubs).join(of_set, "set").join(of_hub, "hub")
+    differing = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    apart = checkpointed(both.select("hub", "of_hub", "set", "component", F.size("x").alias("n"), differing.alias("differing")))
+    row = ["hub", "of_hub", "set", "component", "n", "d"]
+    each = apart.select("hub", "of_hub", "set", "component", "n", F.size("differing").alias("d"), F.explode("differing").alias("shingle"))
+    shared = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    ordered = each.join(shared, ["hub", "shingle"]).groupBy(*row).agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
+    placed = ordered.select(*row, F.size("common").alias("k"), F.posexplode("common").alias("at", "one"))
+    # those that no other set has come first; ``after`` counts from a shingle to the end
+    placed = checkpointed(placed.select(*row, F.col("one.shingle").alias("shingle"), (F.col("k") - F.col("at")).alias("after")))
+    a, b = placed.where("component != of_hub").alias("a"), placed.alias("b")
+    needed = (100 + percent) * (F.col("a.d") + F.col("b.d")) - (100 - percent) * (F.col("a.n") + F.col("b.n"))
+    room = 2 * (100 + percent) * F.least("a.after", "b.after") >= needed
+    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
+    pairs = a.join(b, same & (F.col("a.component") != F.col("b.component")) & room)
+    return pairs.select(F.greatest("a.set", "b.set").alias("a"), F.least("a.set", "b.set").alias("b")).distinct()
+
+
 def linked_sets(members: DataFrame, contents: DataFrame, percent: int, hubs: int = HUBS) -> DataFrame:
     """The ``component`` of each linked set (``node``).  Each set is compared with
-    the hub it met most, and then with the other hubs that it is not grouped with
-    by then."""
+    the hub it met most, then with the other hubs that it is not grouped with by
+    then, and last with the sets that differ from a hub as it does."""
     pairs = checkpointed(hub_pairs(members, hubs))
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b"))
     group = components(confirmed(best, contents, percent))
     found = confirmed(_apart(pairs.join(best, ["a", "b"], "left_anti"), group), contents, percent)
-    # groups are stars already, so they stand for the links found before
-    return components(found.unionByName(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    group = _joined(group, found)
+    beside = checkpointed(confirmed(pairs_beside_hubs(members, group, contents, percent, hubs), contents, percent))
+    return group if beside.isEmpty() else _joined(group, beside)
+
+
+def _joined(group: DataFrame, links: DataFrame) -> DataFrame:
+    """``group`` with more links; its groups are stars, which stand for the links
+    found before."""
+    return components(links.unionByName(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, hubs: int = HUBS) -> DataFrame:
     """Groups documents that are linked, directly or through others, by sets with at
     least ``percent`` of their union in common.
 
@@ -196,7 +247,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     members = bucket_members(sets)
     rows = sets.groupBy("set").agg(F.min(F.struct("doc_id", "copy")).alias("row"))
     wanted = rows.join(members.select("set").distinct(), "set").select("set", "row.doc_id", "row.copy")
-    group = linked_sets(members, checkpointed(_contents(docs, wanted, shingle)), percent)
+    group = linked_sets(members, checkpointed(_contents(docs, wanted, shingle)), percent, hubs)
 
     least = sets.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("least"))
     joined = least.join(group.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))

@@ -60,6 +60,19 @@ def test_edited_copies(spark, shingle):
     assert found(neardup.near_duplicates(docs, shingle)) == expected(rows, shingle)
 
 
+def test_links_beside_the_hubs(spark):
+    rng = random.Random(9)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, rng.randrange(4, 9)) for _ in range(60)]
+    for _ in range(60):  # each one an edited copy of an edited copy
+        texts.append(edited(rng, rng.choice(texts), rng.randrange(1, 5)))
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    wanted = expected(rows, 4)
+    assert 1 < len({component for _, _, component in wanted}) < len(rows)
+    assert found(neardup.near_duplicates(docs, 4, hubs=1)) == wanted
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     for size in (3, 20, 1000):
