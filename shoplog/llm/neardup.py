@@ -199,19 +199,24 @@ def pairs_beside_hubs(members: DataFrame, group: DataFrame, contents: DataFrame,
     of_hub = contents.select(F.col("set").alias("hub"), F.col("shingles").alias("y"))
     both = _around_hubs(members, group, hubs).join(of_set, "set").join(of_hub, "hub")
     differing = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
-    apart = checkpointed(both.select("hub", "of_hub", "set", "component", F.size("x").alias("n"), differing.alias("differing")))
-    row = ["hub", "of_hub", "set", "component", "n", "d"]
-    each = apart.select("hub", "of_hub", "set", "component", "n", F.size("differing").alias("d"), F.explode("differing").alias("shingle"))
-    shared = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    ordered = each.join(shared, ["hub", "shingle"]).groupBy(*row).agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
-    placed = ordered.select(*row, F.size("common").alias("k"), F.posexplode("common").alias("at", "one"))
+    apart = checkpointed(both.select(
+        F.monotonically_increasing_id().alias("id"), "hub", "set", "component", (F.col("component") != F.col("of_hub")).alias("unlike"),
+        F.size("x").alias("n"), F.size("y").alias("of_hub"), F.size(differing).alias("d"), differing.alias("differing"),
+    ))
+    each = apart.select("id", "hub", F.explode("differing").alias("shingle")).select("id", F.xxhash64("hub", "shingle").alias("key"))
+    shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    ordered = each.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("often", "key"))).alias("common"))
     # those that no other set has come first; ``after`` counts from a shingle to the end
-    placed = checkpointed(placed.select(*row, F.col("one.shingle").alias("shingle"), (F.col("k") - F.col("at")).alias("after")))
-    a, b = placed.where("component != of_hub").alias("a"), placed.alias("b")
+    placed = ordered.select("id", F.size("common").alias("k"), F.posexplode("common").alias("at", "one"))
+    placed = placed.select("id", F.col("one.key").alias("key"), (F.col("k") - F.col("at")).alias("after")).join(apart.drop("differing", "hub"), "id")
+    # what a set has in common with any other one that it is linked to, at least
+    near = (100 + percent) * F.col("after") >= percent * F.col("d")
+    far = 200 * F.col("after") >= (100 + percent) * F.col("d") - (100 - percent) * (F.col("n") + F.col("of_hub"))
+    placed = checkpointed(placed.where(near & far).select("key", "set", "component", "unlike", "n", "d", "after"))
+    a, b = placed.where("unlike").alias("a"), placed.alias("b")
     needed = (100 + percent) * (F.col("a.d") + F.col("b.d")) - (100 - percent) * (F.col("a.n") + F.col("b.n"))
     room = 2 * (100 + percent) * F.least("a.after", "b.after") >= needed
-    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
-    pairs = a.join(b, same & (F.col("a.component") != F.col("b.component")) & room)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & room)
     return pairs.select(F.greatest("a.set", "b.set").alias("a"), F.least("a.set", "b.set").alias("b")).distinct()
 
 
