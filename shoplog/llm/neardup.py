@@ -209,8 +209,9 @@ def pairs_beside_hubs(members: DataFrame, group: DataFrame, contents: DataFrame,
     # those that no other set has come first; ``after`` counts from a shingle to the end
     placed = ordered.select("id", F.size("common").alias("k"), F.posexplode("common").alias("at", "one"))
     placed = placed.select("id", F.col("one.key").alias("key"), (F.col("k") - F.col("at")).alias("after")).join(apart.drop("differing", "hub"), "id")
-    # what a set has in common with any other one that it is linked to, at least
-    near = (100 + percent) * F.col("after") >= percent * F.col("d")
+    # what a set has in common with any other one that it is linked to, at least; one
+    # like the hub is only compared with those unlike it
+    near = F.col("unlike") | ((100 + percent) * F.col("after") >= percent * F.col("d"))
     far = 200 * F.col("after") >= (100 + percent) * F.col("d") - (100 - percent) * (F.col("n") + F.col("of_hub"))
     placed = checkpointed(placed.where(near & far).select("key", "set", "component", "unlike", "n", "d", "after"))
     a, b = placed.where("unlike").alias("a"), placed.alias("b")
