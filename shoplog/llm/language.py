@@ -3,8 +3,9 @@
 A text is the vector of its letter n-grams (three bytes of UTF-8, case folded),
 weighted by TF-IDF and normalised.  Each language has several centroids, found by
 clustering its training texts, since one language is written in more than one
-way.  The nearest centroid by cosine names the language; a text that is far from
-all of them is rejected."""
+way.  The nearest centroid by cosine names the language.  A text is rejected if it
+is further from it than texts of that language and size are, as measured on
+labelled texts that the centroids were not fitted on."""
 
 from __future__ import annotations
 
@@ -27,9 +28,18 @@ GRAMS = 1 << 13
 # A cluster with less than this part of a language's texts is not taken as a way
 # to write it: it holds texts with another language in them or a wrong label.
 LEAST_CLUSTER = 0.1
-# A text is rejected below this part of the median cosine that training texts
-# have with their own language.  Texts of a few words are well above it.
-REJECTED = 0.05
+# Of each language one labelled text in so many is kept out of the fit, to measure
+# how near texts of the language come to it.
+HELD_OUT = 5
+# They are measured whole and cut to these numbers of bytes: short texts share
+# fewer n-grams with a centroid.
+CUTS = (16, 32, 64, 128, 256, 512, 1024, 2048)
+# A text is rejected below this part of the cosine that all but LOWEST of the
+# held-out texts of its size reach.
+LOWEST = 0.005
+REJECTED = 0.8
+# No text is kept below this part of the median cosine of whole held-out texts.
+FLOOR = 0.05
 
 _LETTERS = np.arange(256, dtype=np.uint32)
 _LETTERS[65:91] += 32
@@ -73,7 +83,7 @@ class LanguageModel:
     weights: np.ndarray  # inverse document frequency of each n-gram
     centroids: np.ndarray
     language_of: np.ndarray  # index into ``languages`` for each centroid
-    least_cosine: float
+    least_cosine: np.ndarray  # for each language and ``sizes`` of a text
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _normalised(np.log1p(counts) * self.weights)
@@ -83,27 +93,71 @@ class LanguageModel:
         all_of = self.vectors(counts) @ self.centroids.T
         return np.stack([all_of[:, self.language_of == k].max(axis=1) for k in range(len(self.languages))], axis=1)
 
+    def near(self, counts: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Whether each text is as near to its best language as texts in it are."""
+        return cosines.max(axis=1) >= self.least_cosine[cosines.argmax(axis=1), sizes(counts)]
+
+
+def sizes(counts: np.ndarray) -> np.ndarray:
+    """The binary logarithm of how many different n-grams each text has."""
+    return np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1)).astype(int)
+
+
+def cut_counts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """``gram_counts`` of the first ``length`` bytes of each text that is longer."""
+    longer = np.flatnonzero(np.diff(bounds) > length)
+    edges = np.stack([bounds[longer], bounds[longer] + length], axis=1)
+    return np.vstack([np.zeros((0, GRAMS), dtype=np.float32), *[gram_counts(data[a:b], np.array([0, b - a])) for a, b in edges.tolist()]])
+
+
+def least_cosines(model: LanguageModel, held_out: list[list[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
+    """The bounds of ``LanguageModel.least_cosine`` from texts of each language
+    (bytes and where each text begins and ends).  Texts nearer to another language have a wrong
+    label or are mostly in that one, and do not count.  A size without texts takes
+    the bound between those of its neighbours."""
+    every = np.arange(GRAMS.bit_length())
+    bounds = np.zeros((len(held_out), len(every)))
+    whole = []
+    for k, parts in enumerate(held_out):
+        found = []
+        for length in (None, *CUTS):
+            for part in parts:
+                counts = gram_counts(*part) if length is None else cut_counts(*part, length)
+                cosines = model.cosines(counts)
+                found.append((cosines[:, k], sizes(counts), cosines.argmax(axis=1) == k))
+        whole += [own for own, _, _ in found[: len(parts)]]
+        own, size, right = (np.concatenate(x) for x in zip(*found))
+        own, size = own[right], size[right]
+        if len(own):
+            there = np.unique(size)
+            bounds[k] = np.interp(every, there, [REJECTED * np.quantile(own[size == x], LOWEST) for x in there])
+    return np.maximum(bounds, FLOOR * float(np.median(np.concatenate(whole))))
+
 
 def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTROIDS) -> LanguageModel | None:
     """Learns from ``text`` and ``lang``.  Of each language at most ``texts``
-    texts are used, chosen by their hash.  Returns None if no text is labelled."""
+    texts are used, chosen by their hash.  Returns None if no text is labelled.
+
+    A language with fewer than ``HELD_OUT`` texts is measured on those it was
+    fitted on."""
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
     found = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in found]
-    counts = []
+    counts, held_out = [], []
     for r in found:
         own = sampled(usable.where(F.col("lang") == r["lang"]).select("text"), "text", r["count"], texts).toArrow()["text"].combine_chunks()
         own = own.chunk(0) if isinstance(own, pa.ChunkedArray) else own
-        counts.append(np.vstack([gram_counts(*text_bytes(part)) for _, part in sliced(own)]))
+        fitted = np.arange(len(own)) % HELD_OUT != HELD_OUT - 1
+        counts.append(np.vstack([gram_counts(*text_bytes(part)) for _, part in sliced(own.filter(pa.array(fitted)))]))
+        held_out.append([text_bytes(part) for _, part in sliced(own if fitted.all() else own.filter(pa.array(~fitted)))])
     if not languages:
         return None
     within = sum((c > 0).sum(axis=0) for c in counts)
-    model = LanguageModel(languages, np.log((1 + sum(map(len, counts))) / (1 + within)).astype(np.float32), *[np.zeros(0)] * 2, 0.0)
+    model = LanguageModel(languages, np.log((1 + sum(map(len, counts))) / (1 + within)).astype(np.float32), *[np.zeros(0)] * 3)
     per_language = [clustered(model.vectors(c), centroids) for c in counts]
     model.centroids = np.vstack(per_language).astype(np.float32)
     model.language_of = np.repeat(np.arange(len(languages)), [len(c) for c in per_language])
-    own = np.concatenate([model.cosines(c)[:, k] for k, c in enumerate(counts)])
-    model.least_cosine = REJECTED * float(np.median(own))
+    model.least_cosine = least_cosines(model, held_out)
     return model
 
 
@@ -130,7 +184,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 for first in range(0, len(texts), 512):
                     rows = texts.slice(first, 512)
                     known = batch["letters"].slice(start + first, len(rows)).to_numpy(zero_copy_only=False)
-                    cosines = model.cosines(gram_counts(*text_bytes(rows)))
+                    counts = gram_counts(*text_bytes(rows))
+                    cosines = model.cosines(counts)
                     best = np.where(known, cosines.argmax(axis=1), len(names) - 1)
                     score = np.where(known, cosines.max(axis=1), 0).clip(0, 1).astype(float)
                     yield pa.record_batch(
@@ -138,7 +193,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                             batch["doc_id"].slice(start + first, len(rows)),
                             pa.array(names[best], pa.string()),
                             pa.array(score),
-                            pa.array(~known | (score < model.least_cosine)),
+                            pa.array(~known | ~model.near(counts, cosines)),
                         ],
                         ["doc_id", "lang_pred", "score", "rejected"],
                     )
@@ -155,7 +210,8 @@ def keep_recognised(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             for start, texts in sliced(batch["text"], 1 << 20):
                 for first in range(0, len(texts), 512):
-                    near = model.cosines(gram_counts(*text_bytes(texts.slice(first, 512)))).max(axis=1) >= model.least_cosine
+                    counts = gram_counts(*text_bytes(texts.slice(first, 512)))
+                    near = model.near(counts, model.cosines(counts))
                     yield batch.slice(start + first, len(near)).filter(pa.array(near))
 
     return docs.where(has_letter(F.col("text"))).mapInArrow(keep, docs.schema)

@@ -41,6 +41,32 @@ def test_far_texts_are_rejected(spark, model):
     assert all(r["rejected"] for r in got), (got, model.least_cosine)
 
 
+# common words of languages that share letters; texts are drawn from them
+WORDS = {
+    "en": "the of and to in is that for it was on are with as his they at be this from have or by one had not but what all were when we there can said which their time will how about out many then them these some her would make like him into has look two more write go see number no way could people than first water been call who its now find long down day did get come made may part",
+    "fr": "le de un être et à il avoir ne je son que se qui ce dans en du elle au pour pas vous par sur faire plus dire me on mon lui nous comme mais pouvoir avec tout aller voir bien où sans tu ou leur homme si deux mari moi vouloir femme venir quand grand celui notre depuis jour petit même toujours heure chose encore monde après savoir falloir autre beaucoup rendre tenir porter parler",
+    "es": "el de que y a en un ser se no haber por con su para como estar tener le lo todo pero más hacer o poder decir este ir otro ese si me ya ver porque dar cuando él muy sin vez mucho saber qué sobre mi alguno mismo yo también hasta año dos querer entre así primero desde grande eso ni nos llegar pasar tiempo ella sí día uno bien poco deber entonces poner cosa tanto hombre parecer nuestro",
+    "it": "il di che è la e un a per in una mi sono ho non ma lo ha le si ti i con cosa se io come da ci no questo qui hai sei del bene tu sì me più al mio c'è perché lei solo te era gli tutto della così mia ne questa fare quando ora fatto essere so mai chi o alla tutti molto dei anche detto quello va niente grazie lui voglio abbiamo stato nel suo dove posso oh prima allora siamo poi ogni",
+}
+
+
+def test_a_related_language_that_was_not_learned_is_rejected(spark):
+    rng = random.Random(3)
+
+    def drawn(lang, n):
+        return " ".join(rng.choices(WORDS[lang].split(), k=n))
+
+    labelled = [(i, drawn(lang, rng.randrange(20, 300)), lang, "s", 1) for i in range(200) for lang in ("en", "fr", "es")]
+    model = language.fit(spark.createDataFrame(labelled, SCHEMA))
+    rows = [(i, drawn(lang, rng.randrange(60, 300)), lang, "s", 1) for i, lang in enumerate(sorted(WORDS) * 50)]
+    rows += [(i, drawn(lang, rng.randrange(5, 20)), lang, "s", 1) for i, lang in enumerate(["en", "fr", "es"] * 50, 200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r["doc_id"] for r in language.identify(docs, model).where("not rejected").collect()}
+    assert sum(r[0] in kept for r in rows if r[2] == "it") <= 2
+    assert sum(r[0] in kept for r in rows if r[2] != "it") >= 297
+    assert {r["doc_id"] for r in language.keep_recognised(docs, model).collect()} == kept
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     got = language.identify(odd_docs, model).collect()
     texts = odd_docs.collect()
