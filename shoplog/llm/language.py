@@ -136,16 +136,17 @@ def least_cosines(model: LanguageModel, held_out: list[list[tuple[np.ndarray, np
 
 def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTROIDS) -> LanguageModel | None:
     """Learns from ``text`` and ``lang``.  Of each language at most ``texts``
-    texts are used, chosen by their hash.  Returns None if no text is labelled.
+    different texts are used, chosen by their hash.  Returns None if no text is labelled.
 
     A language with fewer than ``HELD_OUT`` texts is measured on those it was
     fitted on."""
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
-    found = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    found = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in found]
     counts, held_out = [], []
     for r in found:
-        own = sampled(usable.where(F.col("lang") == r["lang"]).select("text"), "text", r["count"], texts).toArrow()["text"].combine_chunks()
+        different = usable.where(F.col("lang") == r["lang"]).select("text").distinct()
+        own = sampled(different, "text", r["count"], texts).toArrow()["text"].combine_chunks()
         own = own.chunk(0) if isinstance(own, pa.ChunkedArray) else own
         fitted = np.arange(len(own)) % HELD_OUT != HELD_OUT - 1
         counts.append(np.vstack([gram_counts(*text_bytes(part)) for _, part in sliced(own.filter(pa.array(fitted)))]))

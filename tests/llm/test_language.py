@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplog.llm import language
 from tests.llm.conftest import SCHEMA
@@ -67,6 +68,18 @@ def test_a_related_language_that_was_not_learned_is_rejected(spark):
     assert {r["doc_id"] for r in language.keep_recognised(docs, model).collect()} == kept
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    rng = random.Random(4)
+    texts = [(text(rng, lang, 60), lang) for lang in ("aa", "bb") for _ in range(100)]
+    odd = spark.createDataFrame([(f"zuzu vava {i}",) for i in range(2000)], "text string")
+    first = odd.orderBy(F.shiftrightunsigned(F.xxhash64("text"), 1)).first()["text"]  # the first to be chosen
+    labelled = [(i, t, lang, "s", 1) for i, (t, lang) in enumerate(texts + [(first, "aa")] * 1000)]
+    model = language.fit(spark.createDataFrame(labelled, SCHEMA), texts=50)
+    docs = spark.createDataFrame([(i, text(rng, "aa", 60), "aa", "s", 1) for i in range(50)], SCHEMA)
+    got = language.identify(docs, model).collect()
+    assert all(r["lang_pred"] == "aa" and not r["rejected"] for r in got)
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     got = language.identify(odd_docs, model).collect()
     texts = odd_docs.collect()
