@@ -17,9 +17,8 @@ SYMBOLS = "#*$%&|<>"
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# A line is boilerplate of a host above both this many documents and this part of them.
+# A line is boilerplate of a host if more than this many different documents have it.
 LINE_DOCUMENTS = 20
-LINE_PART = 0.02
 # A document is depleted if less than this part of its words is left.
 LEAST_LEFT = 0.3
 
@@ -108,13 +107,12 @@ def judge_quality(
     docs: DataFrame,
     host: str = "source",
     line_documents: int = LINE_DOCUMENTS,
-    line_part: float = LINE_PART,
     least_left: float = LEAST_LEFT,
 ) -> DataFrame:
     """The measures of every document and whether it is worth keeping.
 
     Returns for each input row ``doc_id``, the columns of ``text_measures``,
-    ``n_boilerplate_words`` (in lines above the host's limits), ``base_failed``
+    ``n_boilerplate_words`` (in lines above the limit), ``base_failed``
     (under 50 words, or over half of them in repeated runs) and ``kept``.  A
     document that passes the base rules is rejected if boilerplate leaves it
     under 50 words and under ``least_left`` of what it had.
@@ -127,9 +125,7 @@ def judge_quality(
     ).withColumn("doc", row_key())
 
     texts = _lines(given, counted=False).select("host", "line", F.col("doc.text").alias("text")).distinct()
-    spread = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > line_documents)
-    hosts = given.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    frequent = spread.join(hosts, "host").where(F.col("documents") > F.lit(line_part) * F.col("host_documents"))
+    frequent = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > line_documents)
     removed = (
         _lines(given, counted=True)
         .join(frequent.select("host", "line"), ["host", "line"])
