@@ -114,8 +114,8 @@ def judge_quality(
     Returns for each input row ``doc_id``, the columns of ``text_measures``,
     ``n_boilerplate_words`` (in lines above the limit), ``base_failed``
     (under 50 words, or over half of them in repeated runs) and ``kept``.  A
-    document that passes the base rules is rejected if boilerplate leaves it
-    under 50 words and under ``least_left`` of what it had.
+    document that passes the base rules is kept if boilerplate leaves it 50 words
+    and ``least_left`` of what it had.
 
     Copies of one text on a host count as one document, so being copied does not
     make a text boilerplate.  A null text is empty; documents with a null host
@@ -145,7 +145,7 @@ def judge_quality(
             | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
         )
         .withColumn(
-            "kept", ~F.col("base_failed") & ((left >= LEAST_WORDS) | (left >= F.lit(least_left) * F.col("n_words")))
+            "kept", ~F.col("base_failed") & (left >= LEAST_WORDS) & (left >= F.lit(least_left) * F.col("n_words"))
         )
         .select("doc_id", *MEASURES, "n_boilerplate_words", "base_failed", "kept")
     )
