@@ -1,8 +1,8 @@
 """Quality rules that look at a document and at the lines it shares with others.
 
 A line that many different documents of one host carry is boilerplate: menus,
-licence notes, footers.  The rules count it out and reject documents that have
-too little left.  Everything is a DataFrame expression; no Python runs on the
+licence notes, footers.  It is taken out of the texts, and documents that have too
+little left are rejected.  Everything is a DataFrame expression; no Python runs on the
 executors."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplog.llm.rows import row_key
+from shoplog.llm.rows import row_key, with_text
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -94,51 +94,63 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _lines(docs: DataFrame, counted: bool) -> DataFrame:
-    """A row for each line with a word: its place in the document, the hash of its
-    text in lower case and without outer spaces and, if ``counted``, its words."""
-    plain = F.split(F.lower(F.translate("text", "\t\x0b\f\r", "    ")), "\n")
-    lines = docs.select("doc", "host", F.posexplode(plain).alias("at", "line")).withColumn("line", F.trim("line")).where("line != ''")
-    words = {"words": F.size(F.array_remove(F.split("line", " "), ""))} if counted else {}
-    return lines.withColumns(words | {"line": F.xxhash64("line")})
+def _plain(text: Column) -> Column:
+    """Lines are equal if they are after folding case and trimming."""
+    return F.lower(F.translate(text, "\t\x0b\f\r", "    "))
 
 
-def judge_quality(
-    docs: DataFrame,
-    host: str = "source",
-    line_documents: int = LINE_DOCUMENTS,
-    least_left: float = LEAST_LEFT,
-) -> DataFrame:
-    """The measures of every document and whether it is worth keeping.
+def _lines(docs: DataFrame) -> DataFrame:
+    """The hash of each line with a word, in lower case and without outer spaces."""
+    lines = docs.select("doc", "host", F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
+    return lines.withColumn("line", F.trim("line")).where("line != ''").withColumn("line", F.xxhash64("line"))
 
-    Returns for each input row ``doc_id``, the columns of ``text_measures``,
-    ``n_boilerplate_words`` (in lines above the limit), ``base_failed``
-    (under 50 words, or over half of them in repeated runs) and ``kept``.  A
-    document that passes the base rules is kept if boilerplate leaves it 50 words
-    and ``least_left`` of what it had.
 
-    Copies of one text on a host count as one document, so being copied does not
-    make a text boilerplate.  A null text is empty; documents with a null host
-    form a host of their own.  No documents give no rows."""
-    given = docs.select(
-        "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
-    ).withColumn("doc", row_key())
+def _host(host: str) -> Column:
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
+def remove_host_boilerplate(docs: DataFrame, host: str = "source", line_documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """``docs`` without the lines that more than ``line_documents`` different texts
+    of their host have.
 
-    texts = _lines(given, counted=False).select("host", "line", F.col("doc.text").alias("text")).distinct()
+    All rows and columns stay; ``n_chars``, where there is one, follows the text.
+    Copies of one text on a host count as one document, so being copied does not
+    make a text boilerplate.  Null texts and blank lines stay as they are, and
+    documents with a null host form a host of their own."""
+    given = docs.select(row_key().alias("doc"), _host(host).alias("host"), "text")
+    lines = _lines(given)
+    texts = lines.select("host", "line", F.col("doc.text").alias("text")).distinct()
     frequent = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > line_documents)
-    removed = (
-        _lines(given, counted=True)
-        .join(frequent.select("host", "line"), ["host", "line"])
-        .dropDuplicates(["doc", "host", "at"])  # a row may be there twice
-        .groupBy("doc", "host")
-        .agg(F.sum("words").alias("n_boilerplate_words"))
+    found = (
+        lines.join(frequent.select("host", "line"), ["host", "line"])
+        .groupBy(F.col("doc").alias("_doc"), F.col("host").alias("_host"))
+        .agg(F.collect_set("line").alias("_frequent"))  # at most the lines of one document
     )
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_frequent", F.xxhash64(F.trim(_plain(line)))))
+    joined = docs.withColumns({"_doc": row_key(), "_host": _host(host)}).join(found, ["_doc", "_host"], "left")
+    cleaned = F.when(F.col("_frequent").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
+    return with_text(joined, cleaned).select(*docs.columns)
+
+
+def judge_quality(
+    docs: DataFrame, host: str = "source", line_documents: int = LINE_DOCUMENTS, least_left: float = LEAST_LEFT
+) -> DataFrame:
+    """The measures of every document, its text without its host's boilerplate, and
+    whether that is worth keeping.
+
+    Returns for each input row ``doc_id``, ``text`` as ``remove_host_boilerplate``
+    leaves it, the columns of ``text_measures`` for the text as it was,
+    ``n_boilerplate_words`` (those taken out), ``base_failed`` (under 50 words, or
+    over half of them in repeated runs) and ``kept``.  A document that passes the
+    base rules is kept if 50 words and ``least_left`` of what it had are left.
+
+    A null text is empty.  No documents give no rows."""
+    given = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), _host(host).alias("host"))
+    measured = text_measures(given).select("doc_id", "text", "host", *MEASURES)
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (
-        text_measures(given)
-        .drop("text")
-        .join(removed, ["doc", "host"], "left")
-        .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
+        remove_host_boilerplate(measured, "host", line_documents)
+        .withColumn("n_boilerplate_words", F.col("n_words") - F.size(_split_words(F.col("text"))))
         .withColumn(
             "base_failed",
             (F.col("n_words") < LEAST_WORDS)
@@ -147,5 +159,5 @@ def judge_quality(
         .withColumn(
             "kept", ~F.col("base_failed") & (left >= LEAST_WORDS) & (left >= F.lit(least_left) * F.col("n_words"))
         )
-        .select("doc_id", *MEASURES, "n_boilerplate_words", "base_failed", "kept")
+        .select("doc_id", "text", *MEASURES, "n_boilerplate_words", "base_failed", "kept")
     )

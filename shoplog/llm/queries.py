@@ -42,7 +42,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document; its source is its host."""
-    return quality.judge_quality(table(spark, tables_dir, "documents"))
+    return quality.judge_quality(table(spark, tables_dir, "documents")).drop("text")
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
