@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplog.llm import exact, language, lines, neardup, packing, passages, quality, sharding, tokens, toxicity
+from shoplog.llm import exact, language, lines, mixing, neardup, packing, passages, quality, sharding, tokens, toxicity
 from shoplog.sources.tables import table
 
 SHARDS = 16
@@ -104,3 +104,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return neardup.near_duplicates(table(spark, tables_dir, "documents"), shingle=4).drop("copy")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2 and 3
+    in turn."""
+    mixed = mixing.mix(table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)

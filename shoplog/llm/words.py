@@ -87,6 +87,33 @@ def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends), np.searchsorted(starts, bounds)
 
 
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for each word between ``starts`` and ``ends``: the same for equal
+    words and different for others, whatever the words."""
+    edges = np.concatenate([[0], np.cumsum(ends - starts)])
+    letters = data[~_SPACE[data]]
+    column = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
+    return column.dictionary_encode().indices.to_numpy()
+
+
+def without_words(column: pa.Array, removed: np.ndarray) -> pa.Array:
+    """The texts without the words for which ``removed`` is true.  Each goes with the
+    white space after it."""
+    data, bounds = text_bytes(column)
+    starts, _, of_texts = word_places(data, bounds)
+    # bytes from each word's first to the next word's, or to the end of the text
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    some = np.diff(of_texts) > 0
+    ends[of_texts[1:][some] - 1] = bounds[1:][some]
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    np.add.at(change, starts[removed], 1)
+    np.add.at(change, ends[removed], -1)
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    sizes = np.concatenate([[0], np.cumsum(kept)])[bounds]
+    texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[kept]))
+    return pc.if_else(pc.is_valid(column), texts, None).cast(column.type)
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each pair, from one running sum."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
