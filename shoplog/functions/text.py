@@ -47,6 +47,12 @@ def strip_white_space(text: Column) -> Column:
     return F.regexp_replace(text, rf"^{_WS_CLASS}+|{_WS_CLASS}+$", "")
 
 
+def folded_title(title: Column) -> Column:
+    """What is left of a title if letter case and the amount of white space, Unicode
+    spaces included, do not count.  Accents and signs do."""
+    return F.lower(F.regexp_replace(strip_white_space(title), rf"{_WS_CLASS}+", " "))
+
+
 def split_pipes(text: Column) -> Column:
     """Every '|'-separated piece, empty pieces included."""
     return F.split(text, r"\|", -1)

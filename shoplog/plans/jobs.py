@@ -14,9 +14,9 @@ from shoplog.operators import events as ev
 from shoplog.operators import interactions as I
 from shoplog.operators import sales
 from shoplog.plans import stores
-from shoplog.plans.textfiles import write_named_text_files
+from shoplog.plans.textfiles import read_text_files, write_text_files
 from shoplog.sources import catalogs as C
-from shoplog.sources import logs
+from shoplog.sources import logs, reports
 from shoplog.sources import payloads as P
 
 
@@ -132,18 +132,38 @@ def event_log_range(spark: SparkSession, log_path: str, first_hour: str, last_ho
 # --- page tracking ------------------------------------------------------------
 
 
+def append_log_lines(lines: DataFrame, logs_path: str, run: str | None = None) -> int:
+    """Appends collector lines (``hour_key``, ``file_name``, ``line``) to the text files
+    ``<hour_key>/<file_name>`` below ``logs_path``, as the collector does.  Naming the
+    ``run`` lets a stopped one be finished without writing a line twice."""
+    path = F.concat_ws("/", "hour_key", "file_name")
+    return write_text_files(lines.select(path.alias("path"), "line"), logs_path, append=True, run=run)
+
+
+def collector_log_files(payloads: DataFrame, logs_path: str, run: str | None = None) -> DataFrame:
+    """The collector's text log: each body that is a JSON object becomes a line of its
+    second's file.  Returns all lines of the log, read from the files."""
+    append_log_lines(encoding.event_log_text(P.decode_with_bodies(payloads)), logs_path, run)
+    return read_text_files(payloads.sparkSession, logs_path, depth=2)
+
+
+def requests_to_dashboard_job(payloads: DataFrame, logs_path: str, reports_path: str, start: str, end: str) -> DataFrame:
+    """From request bodies to the dashboard in one run: the collector's log files, the
+    hourly report files totalled from them, and the totals per product and category of
+    the report files dated from ``start`` to ``end``."""
+    first, last = sales.validate_range(start, end)
+    lines = collector_log_files(payloads, logs_path)
+    write_report_text(sales.hourly_sales(lines), reports_path)
+    return sales.totals_by_product(reports.read_report_folder(payloads.sparkSession, reports_path, first, last))
+
+
 def track_interactions_job(interactions: DataFrame, logs_path: str) -> DataFrame:
-    """From page interactions to collector log text: builds one request body
-    per interaction, stamps it with its receipt second and appends its line
-    under ``logs/<hour_key>/<yyyyMMddHHmmss.txt>`` partition folders.  Returns
-    the built lines (received_at, hour_key, file_name, line)."""
+    """From page interactions to collector log text: builds one request body for each
+    interaction, stamps it with its receipt second and appends its line to
+    ``<hour_key>/<yyyyMMddHHmmss>.txt`` below ``logs_path``.  Returns the lines
+    (received_at, hour_key, file_name, line)."""
     lines = I.tracked_log_text(I.build_payloads(interactions))
-    (
-        stores.cluster_for_write(lines.select("hour_key", "file_name", "line"), ["hour_key", "file_name"])
-        .write.mode("append")
-        .partitionBy("hour_key", "file_name")
-        .text(logs_path)
-    )
+    append_log_lines(lines, logs_path)
     return lines
 
 
@@ -178,11 +198,10 @@ def catalog_job(product_feeds: DataFrame, subject_feeds: DataFrame, listing_path
 def write_report_text(hourly: DataFrame, out_dir: str) -> None:
     """Writes the hourly report as text files, one per hour, named
     'yyyyMMddHH.txt', one 'hour|product|category|total' line per row."""
-    write_named_text_files(encoding.report_text_lines(hourly), out_dir)
+    lines = encoding.report_text_lines(hourly)
+    write_text_files(lines.withColumnRenamed("file_name", "path"), out_dir)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the '*.txt' files of a folder with each file's name.  Only
-    line feeds end a line, so a carriage return inside a value stays in it."""
-    df = spark.read.option("pathGlobFilter", "*.txt").option("lineSep", "\n").text(folder)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    """Lines of the '*.txt' files of a folder with each file's name."""
+    return read_text_files(spark, folder).select(F.col("path").alias("file_name"), F.col("value").alias("line"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplog.operators import encoding
 from shoplog.operators import events as ev
 from shoplog.operators import interactions as I
-from shoplog.operators import sales
+from shoplog.operators import products, sales
 from shoplog.plans import jobs, stores
 from shoplog.session import fresh_dir, use_utc
 from shoplog.sources import catalogs as C
@@ -23,6 +23,7 @@ from shoplog.sources.tables import table
 # Default parameters of the parameterised queries.
 REPORT_RANGE = ("2024-09-01", "2024-09-30")  # a month of the report archive
 LOG_RANGE = ("2024-11-08", "2024-11-14")  # a week of the click log
+WHOLE_LOG = ("2024-11-01", "2024-12-31")  # both months of the click log
 AS_OF_CUTOFF = "2024-12-01 00:00:00"  # an hourly run at the start of December
 PREVIEW_ROWS = 5
 
@@ -154,6 +155,35 @@ def report_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# --- products ---------------------------------------------------------------
+
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often every product was hovered, opened and bought; catalogue products
+    that nobody touched are there too."""
+    clothes, subjects = _feeds(spark, tables_dir)
+    catalog = C.flat_catalog(clothes).unionByName(C.nested_catalog(subjects))
+    return products.product_funnel(ev.parse_events(_processed(spark, tables_dir)), catalog)
+
+
+def sold_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases logged at another price than the catalogue showed at that time: the
+    collector trusts the price that the browser sends."""
+    feeds = _feeds(spark, tables_dir)[0]
+    listings = C.flat_catalog(feeds).join(feeds.select("doc_id", "fetched_at"), "doc_id")
+    return products.sold_price_check(ev.sales_dimensions(_processed(spark, tables_dir)), listings)
+
+
+def weekly_bestsellers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each category's best-selling products per week, with their rank the week before."""
+    return products.weekly_bestsellers(sales.hourly_sales(_processed(spark, tables_dir)), n)
+
+
+def title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose sales are split over several spellings of their title."""
+    return products.title_variants(ev.sales_dimensions(_processed(spark, tables_dir)))
+
+
 # --- archived report files --------------------------------------------------
 
 
@@ -271,6 +301,21 @@ def event_log_range(
     return jobs.event_log_range(spark, f"{out}/events", first_hour, last_hour)
 
 
+def collector_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collector's text log of all payloads, read back from its per-second files."""
+    lines = jobs.collector_log_files(_payloads(spark, tables_dir), fresh_dir(spark, "collector") + "/logs")
+    return lines.select(F.concat(F.lit("logs/"), "path").alias("file_path"), "value")
+
+
+def requests_to_dashboard_job(
+    spark: SparkSession, tables_dir: str, start: str = WHOLE_LOG[0], end: str = WHOLE_LOG[1]
+) -> DataFrame:
+    """Request bodies to collector log files, hourly report files and the dashboard's
+    totals for a date range."""
+    out = fresh_dir(spark, "dashboard")
+    return jobs.requests_to_dashboard_job(_payloads(spark, tables_dir), f"{out}/logs", f"{out}/output", start, end)
+
+
 # --- page interactions ---------------------------------------------------------
 
 

@@ -464,3 +464,71 @@ FROM ({HOURLY_SALES_SQL})
 REPORT_ROUNDTRIP_SQL = _report_fields(
     f"SELECT file_name, line AS value FROM ({REPORT_TEXT_LINES_SQL})", "file_name"
 )
+
+
+# --- products ---------------------------------------------------------------------
+
+_ALL_PRODUCTS = f"""
+SELECT title AS product, category FROM ({FLAT_CATALOG_SQL}) WHERE title IS NOT NULL
+UNION ALL SELECT title, category FROM ({NESTED_CATALOG_SQL}) WHERE title IS NOT NULL
+"""
+
+PRODUCT_FUNNEL_SQL = f"""
+WITH logged AS (
+    SELECT product, category, count(*) FILTER (action = 'HOVER') AS hovers,
+           count(*) FILTER (action = 'ENTER_PRODUCT_DETAILS') AS details,
+           count(*) FILTER (action = 'BUY') AS purchases,
+           sum(price) FILTER (action = 'BUY') AS total_price
+    FROM (SELECT *, split_part(route, ' ', 1) AS category FROM ({PARSED_SQL}))
+    WHERE ts IS NOT NULL AND action IN ('HOVER', 'ENTER_PRODUCT_DETAILS', 'BUY')
+    GROUP BY product, category
+), listed AS (SELECT DISTINCT product, category, true AS there FROM ({_ALL_PRODUCTS}))
+SELECT CASE WHEN there THEN c.product ELSE l.product END AS product,
+       CASE WHEN there THEN c.category ELSE l.category END AS category,
+       coalesce(there, false) AS in_catalog, coalesce(hovers, 0) AS hovers, coalesce(details, 0) AS details,
+       coalesce(purchases, 0) AS purchases, CAST(total_price AS DECIMAL(38,2)) AS total_price
+FROM logged l FULL JOIN listed c
+  ON l.product IS NOT DISTINCT FROM c.product AND l.category IS NOT DISTINCT FROM c.category
+"""
+
+SOLD_PRICE_CHECK_SQL = f"""
+WITH listings AS (
+    SELECT c.title, c.position, c.price, c.doc_id, f.fetched_at
+    FROM ({FLAT_CATALOG_SQL}) c JOIN product_feeds f USING (doc_id) WHERE c.title IS NOT NULL
+), matched AS (
+    SELECT s.file_path, s.line_no, s.ts, s.product, s.price, l.price AS listed_price, l.doc_id,
+           row_number() OVER (PARTITION BY s.file_path, s.line_no
+                              ORDER BY l.fetched_at DESC, l.doc_id DESC, l.position DESC) AS place
+    FROM ({SALES_DIMENSIONS_SQL}) s JOIN listings l ON l.title = s.product AND l.fetched_at <= s.ts
+)
+SELECT * EXCLUDE (place) FROM matched
+WHERE place = 1 AND listed_price <> 0 AND price IS DISTINCT FROM listed_price
+"""
+
+WEEKLY_BESTSELLERS_SQL = f"""
+WITH weeks AS (
+    SELECT CAST(date_trunc('week', strptime(hour[:10], '%Y/%m/%d')) AS DATE) AS week_start, category, product,
+           CAST(sum(total_price) AS DECIMAL(38,2)) AS total_price
+    FROM ({HOURLY_SALES_SQL}) GROUP BY ALL
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY week_start, category
+                                      ORDER BY total_price DESC, product NULLS FIRST) AS INT) AS rank
+    FROM weeks WHERE total_price IS NOT NULL
+)
+SELECT r.week_start, r.category, r.rank, r.product, r.total_price, b.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b
+  ON b.week_start = r.week_start - 7 AND b.category IS NOT DISTINCT FROM r.category
+ AND b.product IS NOT DISTINCT FROM r.product
+WHERE r.rank <= 10
+"""
+
+TITLE_VARIANTS_SQL = f"""
+WITH spelt AS (
+    SELECT product, trim(lower(regexp_replace(product, '{_WS}+', ' ', 'g')), ' ') AS title,
+           count(*) AS purchases, sum(price) AS total_price
+    FROM ({SALES_DIMENSIONS_SQL}) WHERE product IS NOT NULL GROUP BY product
+)
+SELECT s.product, (SELECT m.product FROM spelt m WHERE m.title = s.title ORDER BY m.purchases DESC, m.product LIMIT 1) AS main_product,
+       purchases, CAST(total_price AS DECIMAL(38,2)) AS total_price
+FROM spelt s WHERE (SELECT count(*) FROM spelt o WHERE o.title = s.title) > 1
+"""

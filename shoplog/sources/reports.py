@@ -58,7 +58,7 @@ def read_report_folder(spark: SparkSession, path: str, start=None, end=None) ->
     """Report lines straight from a folder of text files, dated by file name.
     The date filter is on ``_metadata.file_name``, so Spark lists every file
     but opens only those dated in range."""
-    reader = spark.read.option("pathGlobFilter", "*.txt")
+    reader = spark.read.option("pathGlobFilter", "*.txt").option("lineSep", "\n")
     df = reader.text(path)
     name = F.col("_metadata.file_name")
     day = timefmt.date_from_file_name(name)

@@ -6,29 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplog.plans import jobs
-from shoplog.sources.logs import ANY_AGE
+from shoplog.streaming import common
 
 
 def scheduled_hourly_sales(
-    spark: SparkSession, log_dir: str, store_dir: str, checkpoint_dir: str, every: str = "1 hour"
+    spark: SparkSession, log_dir: str, store_dir: str, checkpoint_dir: str, every: str = "1 hour", recursive: bool = False
 ):
-    """Starts the scheduled hourly job.
+    """Starts the scheduled hourly job: a first run at start-up, also after a restart,
+    and later ones at multiples of ``every`` (full hours), whether or not files have
+    landed.  Each run reads every '*.txt' file in the folder and replaces the hours it
+    produces, so a file of any age, and one that has changed, corrects its hour."""
 
-    A file stream over the log folder is the clock: a processing-time trigger
-    fires a first batch at start-up and later batches at multiples of
-    ``every`` (full hours), and a batch exists only when new '*.txt' files
-    have landed since the last run.  Each batch reruns the whole batch job over
-    every file in the folder, replacing the hours it produces, so a late file
-    of any age corrects its hour at the next run."""
-    clock = spark.readStream.option("pathGlobFilter", "*.txt").option("maxFileAge", ANY_AGE).text(log_dir)
+    def run(_turn: DataFrame, _batch_id: int) -> None:
+        jobs.run_hourly_sales_job(spark, log_dir, store_dir, recursive)
 
-    def run(_batch: DataFrame, _batch_id: int) -> None:
-        jobs.run_hourly_sales_job(spark, log_dir, store_dir)
-
-    return (
-        clock.writeStream.foreachBatch(run)
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName("scheduled_hourly_sales")
-        .trigger(processingTime=every)
-        .start()
-    )
+    return common.start(common.clock(spark), run, checkpoint_dir, {"processingTime": every}, "scheduled_hourly_sales")
