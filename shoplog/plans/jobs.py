@@ -103,7 +103,7 @@ def collect_events_job(payloads: DataFrame, log_path: str, rejects_path: str, ru
     its partial output instead of appending a second copy, and other runs'
     rows are never touched.  Returns the event log read back."""
     checked = checkpointed(P.with_body_check(payloads))
-    f = P.decoded_columns(F.col("_v"))
+    f = P.decoded_columns()
     ts = F.date_trunc("second", F.col("received_at"))
     events = checked.where(F.col("reason").isNull()).select(
         "received_at",

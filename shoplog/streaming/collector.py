@@ -21,7 +21,7 @@ def collect_batch(log_dir: str, rejects_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = common.batch_tag(batch_id)
         checked = checkpointed(P.with_body_check(batch))
-        f = P.decoded_columns(F.col("_v"))
+        f = P.decoded_columns()
         ts = F.date_trunc("second", F.col("received_at"))
         events = checked.where(F.col("reason").isNull()).select(
             "received_at",

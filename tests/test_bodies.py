@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from shoplog.functions import jsontext
 from shoplog.functions.agents import browser_family
 from shoplog.operators import encoding
 from shoplog.operators import events as ev
@@ -109,6 +110,49 @@ def test_event_log_text_prints_like_the_collector(spark):
         assert (row.hour_key, row.file_name) == ("2025030109", "20250301093015.txt")
 
 
+def test_arrays_print_at_any_depth(spark):
+    # request bodies made up for the test
+    values = ["[[[[[[1,2]]]]]]", '["a",null,["b",null]]', "[]", "[[],1,[[]]]", '[{"x":[1,[2]]},["[",[true,"]\\""]],22.30]', "[" * 60 + "7" + "]" * 60]
+    values += ["[" + ",".join(["[1]"] * 2000) + "]"]
+    rows = [(T0, '{"product":%s,"route":%d}' % (v, i)) for i, v in enumerate(values)]
+    out = encoding.event_log_text(P.decode_with_bodies(spark.createDataFrame(rows, "received_at timestamp, body string"))).collect()
+    found = {int(r.line.rpartition("|")[2]): r.line.split("|", 3)[3].rsplit("|", 2)[0] for r in out}
+    assert found == {i: js_text(json.loads(v)) for i, v in enumerate(values)}
+    assert (found[0], found[1]) == ("1,2", "a,,b,")
+
+
+def test_numbers_keep_their_text(spark):
+    bodies = ['{"product":22.30,"action":-0.0,"agent":1E5,"route":"5.50","price":7.10}', '{"x":{"product":1.0},"product":100,"y":"\\"product\\":2.0"}']
+    rows = P.decode_payloads(spark.createDataFrame([(T0, b) for b in bodies], "received_at timestamp, body string")).collect()
+    assert [(r.product, r.action, r.agent, r.route, r.price) for r in rows] == [
+        ("22.30", "-0.0", "1E5", "5.50", D("7.10")), ("100", None, None, None, None)
+    ]
+
+
+def large(length):
+    """A request body with a long field that the shop does not know (made up)."""
+    return '{"action":"BUY","product":1.50,"price":2.5,"route":null,"extra":"%s"}' % ("5 x " * (length // 4))
+
+
+def test_large_bodies_are_cut_to_known_fields(spark, monkeypatch):
+    monkeypatch.setattr(jsontext, "LARGE", 50)
+    good = large(100)
+    rows = [(T0, b) for b in (good, good[:-1], good + " x", good + ",{}", f"[{good}]", '"%s"' % ("x" * 99), "{" + " " * 60 + "}")]
+    df = spark.createDataFrame(rows, "received_at timestamp, body string")
+    assert [r.reason for r in P.with_body_check(df).select("reason").collect()] == [
+        None, "invalid_json", "invalid_json", "invalid_json", "not_object", "not_object", None
+    ]
+
+
+def test_a_body_of_17_megabytes(spark):
+    one = spark.createDataFrame([(T0, "")], "received_at timestamp, body string")
+    text = F.concat(F.lit(large(0)[:-2]), F.repeat(F.lit("5 x "), 4_300_000), F.lit('"}'))
+    one = one.withColumn("body", text)
+    row = P.decode_payloads(one).first()
+    assert (row.action, row.product, row.price, row.route, row.agent) == ("BUY", "1.50", D("2.50"), None, None)
+    assert encoding.event_log_text(P.decode_with_bodies(one)).first().line.endswith("|BUY|undefined|1.5|2.5|null")
+
+
 def test_js_number_text_matches_model(spark):
     from shoplog.functions.numbers import js_number_text
 

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -58,14 +59,12 @@ def test_a_stopped_run_is_finished_once(spark, scratch_dir, monkeypatch):
 
     def broken(folder):
         def move(batches):  # stops halfway, as a lost cluster would
-            moved = 0
             for batch in batches:
                 for path, staged in zip(*(c.to_pylist() for c in batch.columns)):
                     if path >= "3":
                         raise RuntimeError("stopped")
                     fs.LocalFileSystem().move(staged, f"{folder}/{path}")
-                    moved += 1
-                yield batch.select([])
+                yield pa.record_batch([pa.array([batch.num_rows])], ["files"])
 
         return move
 
