@@ -143,19 +143,24 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTR
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
     found = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in found]
-    counts, held_out = [], []
+    fitted, held_out = [], []
     for r in found:
         different = usable.where(F.col("lang") == r["lang"]).select("text").distinct()
         own = sampled(different, "text", r["count"], texts).toArrow()["text"].combine_chunks()
         own = own.chunk(0) if isinstance(own, pa.ChunkedArray) else own
-        fitted = np.arange(len(own)) % HELD_OUT != HELD_OUT - 1
-        counts.append(np.vstack([gram_counts(*text_bytes(part)) for _, part in sliced(own.filter(pa.array(fitted)))]))
-        held_out.append([text_bytes(part) for _, part in sliced(own if fitted.all() else own.filter(pa.array(~fitted)))])
+        kept = np.arange(len(own)) % HELD_OUT != HELD_OUT - 1
+        fitted.append([text_bytes(part) for _, part in sliced(own.filter(pa.array(kept)))])
+        held_out.append([text_bytes(part) for _, part in sliced(own if kept.all() else own.filter(pa.array(~kept)))])
     if not languages:
         return None
-    within = sum((c > 0).sum(axis=0) for c in counts)
-    model = LanguageModel(languages, np.log((1 + sum(map(len, counts))) / (1 + within)).astype(np.float32), *[np.zeros(0)] * 3)
-    per_language = [clustered(model.vectors(c), centroids) for c in counts]
+    # the counts of one language at a time: they take far more memory than its texts
+    within, number = np.zeros(GRAMS, dtype=np.int64), 0
+    for parts in fitted:
+        for part in parts:
+            counts = gram_counts(*part)
+            within, number = within + np.count_nonzero(counts, axis=0), number + len(counts)
+    model = LanguageModel(languages, np.log((1 + number) / (1 + within)).astype(np.float32), *[np.zeros(0)] * 3)
+    per_language = [clustered(np.vstack([model.vectors(gram_counts(*part)) for part in parts]), centroids) for parts in fitted]
     model.centroids = np.vstack(per_language).astype(np.float32)
     model.language_of = np.repeat(np.arange(len(languages)), [len(c) for c in per_language])
     model.least_cosine = least_cosines(model, held_out)
@@ -203,9 +208,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows of ``docs`` that ``identify`` does not reject, with all columns."""
+    """The rows of ``docs`` that ``identify`` does not reject, with all columns.  Without
+    a model, as in a corpus that has no labels, nothing is known against any: all stay."""
     if model is None:
-        return docs.limit(0)
+        return docs
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplog.llm.rows import row_key, with_text
+from shoplog.llm.rows import any_names, row_key, with_text
 from shoplog.session import checkpointed
 
 LEAST_SITES = 10
@@ -105,6 +105,7 @@ def _boilerplate(found: DataFrame) -> DataFrame:
     return parts.join(same, "line", "left").where(differs | (F.col("spread") <= SPREAD_PART * F.col("length"))).select("line")
 
 
+@any_names
 def remove_spread_lines(
     docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES, most_removed: float = MOST_REMOVED
 ) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplog.llm.rows import any_names
 from shoplog.llm.words import mixed, range_hashes, shingles, sliced, text_bytes, words
 from shoplog.session import checkpointed
 
@@ -281,6 +282,7 @@ def _contents(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     return rows.mapInArrow(read, "set long, shingles array<long>").dropDuplicates(["set"])
 
 
+@any_names
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay if each group of near duplicates keeps the one
     with the least id; all columns stay as they are."""

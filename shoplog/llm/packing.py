@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplog.llm import tokens
+from shoplog.llm.rows import any_names
 from shoplog.session import checkpointed
 
 SEQUENCE = 1024
@@ -51,13 +52,13 @@ def text_pieces(
     content = tokens.read_vocabulary(docs, vocabulary_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.vocabulary(content).encoding.encode_to_numpy
+        encode = tokens.vocabulary(content).encode_text
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 rows = batch.slice(begin, 1000)
                 out = []
                 for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-                    ids = np.append(encode(text or "", allowed_special="all"), end).astype("<u4")
+                    ids = np.append(encode(text or ""), end).astype("<u4")
                     edges = [0, *range(len(ids) % sequence or sequence, len(ids) + 1, sequence)]
                     for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                         out.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b]), ids[a:b].view("<i4") if with_ids else None))
@@ -163,6 +164,7 @@ def places(packed: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.sort(np.array(rows, dtype=[(c, "i8") for c in ("first", "sequence", "offset", "each")]), order="first")
 
 
+@any_names
 def pack(pieces: DataFrame, sequence: int = SEQUENCE, ranked: int = RANKED) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of 1 to ``sequence`` tokens
     (column ``length``; other columns stay).  Sequences are numbered from 0 and

@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplog.llm.rows import any_names
 from shoplog.llm.words import range_hashes, shingles, sliced, text_bytes, word_places, words
 from shoplog.session import fresh_dir
 
@@ -138,6 +139,7 @@ def _marked(marks: pa.Array, word_bounds: np.ndarray) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
+@any_names
 def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
     """``docs`` without the words of any ``window`` words in a row that occur
     earlier: in a row with a smaller id, or further ahead in the same text.

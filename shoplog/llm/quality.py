@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplog.llm.rows import row_key, with_text
+from shoplog.llm.rows import any_names, row_key, with_text
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -109,6 +109,7 @@ def _host(host: str) -> Column:
     return F.coalesce(F.col(host).cast("string"), F.lit(""))
 
 
+@any_names
 def remove_host_boilerplate(docs: DataFrame, host: str = "source", line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines that more than ``line_documents`` different texts
     of their host have.

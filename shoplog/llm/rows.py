@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def any_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator name its own columns with a leading underscore: columns of the
+    given table that are named like that have other names while it works."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *settings, **named) -> DataFrame:
+        aside = {c: f"given column {i}" for i, c in enumerate(docs.columns) if c.startswith("_")}
+        if not aside:
+            return operator(docs, *settings, **named)
+        found = operator(docs.withColumnsRenamed(aside), *settings, **named)
+        return found.withColumnsRenamed({new: old for old, new in aside.items()})
+
+    return run
+
+
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """Identifies a row by its id and its text.  Rows that repeat an id with
     another text stay apart, identical rows share a key, and a null id equals

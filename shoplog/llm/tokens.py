@@ -10,6 +10,7 @@ whole text, special tokens in it included."""
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,9 @@ from shoplog.llm.words import sliced, text_bytes
 # The pre-tokenizer's pattern of byte-level BPE vocabularies of this family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = (32, 9, 10, 11, 12, 13)
+# White space of any kind that goes on for so long that the pattern would run out of
+# stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Distinct fragments that a worker remembers, and the longest one worth it.
 FRAGMENTS = 600_000
 LONGEST = 64
@@ -47,6 +51,7 @@ class Vocabulary:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = tuple(special)
         self.tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         inside = np.zeros((256, 256), dtype=bool)
         for token in self.tokens.values():
@@ -57,9 +62,22 @@ class Vocabulary:
         self.cuts[SPACES, :] = False
         self.known: dict[bytes, bytes] = {}
 
+    def encode_text(self, text: str) -> np.ndarray:
+        """The ids of a whole text.  Long white space is one piece for the pattern, but for
+        its last character if text follows, and is encoded as that."""
+        parts, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            ends = space.end() == len(text) or text.startswith(self.special, space.end())
+            end = space.end() - (not ends)
+            parts.append(self.encoding.encode_to_numpy(text[at : space.start()], allowed_special="all"))
+            parts.append(np.array(self.encoding._encode_single_piece(text[space.start() : end]), dtype=np.uint32))
+            at = end
+        parts.append(self.encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts)
+
     def encode_fragment(self, fragment: bytes) -> bytes:
         """The ids of one fragment as 32-bit integers."""
-        ids = np.array(self.encoding.encode(fragment.decode(), allowed_special="all"), dtype="<i4").tobytes()
+        ids = self.encode_text(fragment.decode()).astype("<i4").tobytes()
         if len(fragment) <= LONGEST:
             if len(self.known) >= FRAGMENTS:
                 self.known.clear()

@@ -24,7 +24,6 @@ _LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _powers: dict[int, np.ndarray] = {}
 
@@ -137,7 +136,14 @@ class Words:
 def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     """All words of the texts in ``data``; ``lower`` folds A-Z to a-z first."""
     starts, ends, of_texts = word_places(data, bounds)
-    return Words(range_hashes(_BYTES[_LOWER[data] if lower else data], starts, ends), of_texts)
+    letters = (_LOWER[data] if lower else data)[~_SPACE[data]]
+    edges = np.concatenate([[0], np.cumsum(ends - starts)])
+    # each letter is scrambled together with its place in the word, so that no two words
+    # cancel out by their structure
+    places = np.arange(len(letters), dtype=np.uint64) - np.repeat(edges[:-1], ends - starts).astype(np.uint64)
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum(mixed((places << np.uint64(8)) + letters + np.uint64(1)), out=sums[1:])
+    return Words(mixed(sums[edges[1:]] - sums[edges[:-1]]), of_texts)
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:

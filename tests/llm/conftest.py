@@ -8,7 +8,7 @@ import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # names that operators use for columns of their own
-CLASHING = ["line", "key", "size", "shard", "digest", "doc", "hash", "range", "words", "ids"]
+CLASHING = ["line", "key", "size", "shard", "digest", "doc", "hash", "range", "words", "ids", "_id", "_doc", "_host", "_share", "_copy", "_marks"]
 
 
 def rows_of(texts, lang="en", source=None, first=1):

@@ -90,3 +90,4 @@ def test_odd_rows(odd_docs, no_docs, model):
     assert language.identify(no_docs, model).count() == 0
     assert language.fit(no_docs) is None
     assert {r["lang_pred"] for r in language.identify(odd_docs, None).collect()} == {"und"}
+    assert language.keep_recognised(odd_docs, None).count() == len(texts)  # no labels: nothing is dropped

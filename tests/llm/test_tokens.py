@@ -46,6 +46,13 @@ def test_ids_and_text_equal_the_library(library, words, texts):
         assert words.decode(own) == library.decode(want, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\u3000", "\xa0"])
+def test_long_white_space(library, words, space):
+    long = space * (1_500_000 // len(space))
+    for text in (f"word{long}word", long, f"{long} a{long}<|endoftext|>", f"a{long}\nb {space * 9_999}c"):
+        assert words.encode_text(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_token_crosses_a_cut(words):
     for token in words.tokens.values():
         assert not any(words.cuts[a, b] for a, b in zip(token, token[1:]))
