@@ -27,7 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACES = (32, 9, 10, 11, 12, 13)
 # White space of any kind that goes on for so long that the pattern would run out of
 # stack.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONG = 10_000
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 # Distinct fragments that a worker remembers, and the longest one worth it.
 FRAGMENTS = 600_000
 LONGEST = 64
@@ -65,6 +66,8 @@ class Vocabulary:
     def encode_text(self, text: str) -> np.ndarray:
         """The ids of a whole text.  Long white space is one piece for the pattern, but for
         its last character if text follows, and is encoded as that."""
+        if len(text) < LONG:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
         parts, at = [], 0
         for space in LONG_SPACE.finditer(text):
             ends = space.end() == len(text) or text.startswith(self.special, space.end())
