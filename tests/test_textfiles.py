@@ -77,6 +77,16 @@ def test_a_stopped_run_is_finished_once(spark, scratch_dir, monkeypatch):
         assert content(logs) == {f"{i}.txt": ["", "new", "old"] for i in range(6)}
 
 
+def test_the_driver_holds_no_list_of_the_files(spark, scratch_dir):
+    """Tasks list and open the files; hidden ones are skipped and long ones passed on in parts."""
+    logs = f"{scratch_dir}/logs"
+    many = [("a/b/c/long.txt", str(i)) for i in range(textfiles.HELD_LINES + 5)]
+    textfiles.write_text_files(lines_of(spark, [("top.txt", "x"), ("a/b/_hidden/no.txt", "x"), ("a/.no.txt", "x"), ("a/no.log", "x"), *many]), logs, order="line")
+    read = textfiles.read_text_files(spark, logs, depth=4)
+    assert Counter(tuple(r) for r in read.collect()) == Counter([("top.txt", "x"), *many])
+    assert read.inputFiles() == []
+
+
 def test_nothing_to_write(spark, scratch_dir):
     assert textfiles.write_text_files(lines_of(spark, []), f"{scratch_dir}/logs", append=True) == 0
 
