@@ -10,6 +10,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 from pyarrow import fs
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shoplog.operators import encoding
@@ -101,6 +102,19 @@ def test_collector_log_holds_every_line(spark, tables_tiny):
     assert Counter(tuple(r) for r in found.collect()) == expected
 
 
+def test_the_dashboard_run_lists_only_report_files_on_the_driver(spark, scratch_dir, monkeypatch):
+    """There is a log file for every second, but a report file for every hour."""
+    listed = []
+    text = DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", lambda self, paths, **given: listed.append(paths) or text(self, paths, **given))
+    # a request body made up for the test
+    rows = [(dt.datetime(2024, 11, 5, 9, 30, second), '{"action":"BUY","product":"Lamp","price":1,"route":"Home home"}') for second in range(5)]
+    payloads = spark.createDataFrame(rows, "received_at timestamp, body string")
+    found = jobs.requests_to_dashboard_job(payloads, f"{scratch_dir}/logs", f"{scratch_dir}/output", "2024-11-05", "2024-11-05")
+    assert [tuple(r) for r in found.collect()] == [("Lamp", "Home", Decimal("5.00"))]
+    assert listed == [f"{scratch_dir}/output"]
+
+
 def test_requests_reach_the_dashboard(spark, scratch_dir):
     """Plain requests count as decoded ones do; what text loses stays lost."""
     t = dt.datetime(2024, 11, 5, 9, 30, 0, 5)
