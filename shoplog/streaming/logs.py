@@ -27,13 +27,15 @@ def file_group(path) -> "F.Column":
     return F.substring(text.last_folder(path), 1, 8)
 
 
+def _arrived(batch: DataFrame) -> DataFrame:
+    """'*.txt' delivery rows of a batch with the file's partition group."""
+    return logs.txt_deliveries(batch.select(*DELIVERY_COLUMNS)).withColumn("file_group", file_group(F.col("file_path")))
+
+
 def _delivered(batch: DataFrame) -> DataFrame:
-    """'*.txt' delivery rows of a batch, copies within a delivery taken once,
-    with the file's partition group."""
-    rows = logs.txt_deliveries(batch.select(*DELIVERY_COLUMNS)).dropDuplicates(
-        ["file_path", "landed_at", "line_no"]
-    )
-    return rows.withColumn("file_group", file_group(F.col("file_path")))
+    """The rows that arrived, copies within a delivery taken once.  Copies are equal
+    rows, so an exact distinct finds them, without sorting the lines."""
+    return _arrived(batch).distinct()
 
 
 # --- the processed store -------------------------------------------------------
@@ -53,8 +55,9 @@ def ingest_batch(store_dir: str):
     under (file_group, batch) partitions."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _delivered(batch).withColumn("batch", F.lit(common.batch_tag(batch_id)))
-        common.overwrite_own_partitions(rows, store_dir, ["file_group", "batch"])
+        tag = F.lit(common.batch_tag(batch_id))
+        rows, arrived = (x.withColumn("batch", tag) for x in (_delivered(batch), _arrived(batch)))
+        common.overwrite_own_partitions(rows, store_dir, ["file_group", "batch"], counted=arrived)
 
     return handle
 

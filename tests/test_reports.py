@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from shoplog.operators import sales
 from shoplog.plans import jobs, stores
 from shoplog.sources import reports
@@ -161,3 +163,14 @@ def test_quarantine_and_archive_reruns_change_nothing(spark, scratch_dir):
     first = sorted(tuple(r) for r in jobs.import_report_archive(rows, f"{scratch_dir}/store").collect())
     again = sorted(tuple(r) for r in jobs.import_report_archive(rows, f"{scratch_dir}/store").collect())
     assert first == again == [(dt.date(2025, 3, 1), "2025/03/01 09", "Lamp", "Home", D("3.50"), "2025030109")]
+
+
+def test_rows_are_shuffled_once_before_a_write(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("hour_key"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stores.cluster_for_write(rows, ["hour_key"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "SortMergeJoin" not in plan
