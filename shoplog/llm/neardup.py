@@ -111,9 +111,8 @@ def bucket_members(sets: DataFrame) -> DataFrame:
     how many others each one ``met`` in all its buckets."""
     classes = sets.where(F.col("set").isNotNull()).groupBy("set").agg(F.first("bands").alias("bands"))
     members = classes.select("set", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = checkpointed(members.join(shared, "key"))
-    return checkpointed(members.join(members.groupBy("set").agg(F.sum("size").alias("met")), "set").select("key", "set", "met"))
+    shared = members.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("size > 1")
+    return checkpointed(shared.select("key", "set", F.sum("size").over(Window.partitionBy("set")).alias("met")))
 
 
 def hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
@@ -140,28 +139,25 @@ def confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The connected ``component`` (its least member) of every ``node`` in links
     ``a``, ``b``.  Each round links all neighbours of a node to the least of them,
-    first the greater ones and then the others, until only stars are left."""
-    edges = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        joined = larger.join(least, "a")
-        edges = checkpointed(
-            joined.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .unionByName(least.select("a", F.col("least").alias("b")))
-            .distinct()
-        )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    first the greater ones and then the others, until only stars are left: then no
+    link has ``moved``.  Each half of a round shuffles the links once, by node."""
+    least = F.min("b").over(Window.partitionBy("a"))
+    edges = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    moved = True
+    while moved:
+        both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = both.withColumn("least", F.least("a", least)).where("b > a")
+        larger = larger.select(F.col("b").alias("a"), F.col("least").alias("b"), (F.col("least") != F.col("a")).alias("moved"))
+        once = larger.repartition("a").groupBy("a", "b").agg(F.max("moved").alias("moved")).withColumn("least", least)
+        stays = F.col("b") == F.col("least")
+        edges = checkpointed(once.select(
+            F.when(stays, F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"), (F.col("moved") | ~stays).alias("moved")
+        ))
+        moved = not edges.where("moved").isEmpty()
     roots = edges.select(F.col("b").alias("node")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+    return checkpointed(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))
-    )
+    ))
 
 
 def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:

@@ -91,6 +91,20 @@ def test_components_of_long_chains(spark):
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 200: 100, 300: 100}
 
 
+def test_links_are_shuffled_once_for_each_half_of_a_round(spark, monkeypatch):
+    """Each shuffle leaves files for every task, however few links there are."""
+    shuffles = []
+
+    def counted(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return df.checkpoint()
+
+    monkeypatch.setattr(neardup, "checkpointed", counted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)] * 2, "a long, b long").repartition(3)
+    assert neardup.components(links).count() == 10
+    assert len(shuffles) > 3 and max(shuffles) == 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
     assert found(neardup.near_duplicates(odd_docs)) == expected(rows, 5)
