@@ -141,10 +141,12 @@ def hourly_batch(state_dir: str, report_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = common.batch_tag(batch_id)
-        rows = _delivered(batch)
+        rows = _arrived(batch)
         dims = rows.transform(ev.parse_events).transform(ev.purchase_events).transform(ev.with_sales_dimensions)
+        # Copies within a delivery go after the purchases are picked, so only these are shuffled.
         purchases = checkpointed(
             dims.select("file_path", "landed_at", "line_no", "hour", "product", "category", "price")
+            .distinct()
             .withColumn("file_group", file_group(F.col("file_path")))
             .withColumn("hour_key", timefmt.hour_key_of_label(F.col("hour")))
             .withColumn("day_key", F.substring("hour_key", 1, 8))
@@ -197,7 +199,7 @@ def hourly_batch(state_dir: str, report_dir: str):
             .agg(F.max("landed_at").alias("landed_at"))
         )
         current = in_touched.join(latest, ["file_path", "landed_at"]).dropDuplicates(["file_path", "line_no"])
-        hourly = sales.hourly_totals(current)
+        hourly = checkpointed(sales.hourly_totals(current))  # read twice: for its rows and for its hours
         stores.write_hourly_reports_replacing(hourly, touched, report_dir)
 
     return handle

@@ -151,3 +151,18 @@ def test_a_delivery_split_over_two_batches_counts_in_full(spark, scratch_dir):
     for batch_id, rows in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[0])):
         handle(rows, batch_id)
     assert _store(spark, f"{scratch_dir}/reports") == [("2025/03/01 09", "Lamp", "Home", D("15.00"))]
+
+
+def test_only_purchases_are_shuffled_by_the_hourly_handler(spark, scratch_dir, monkeypatch):
+    plans = []
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(slogs, "checkpointed", seen)
+    line = ("logs/n/2025030109/20250301090000.txt", 1, "2025/03/01 09:00:00|BUY|Chrome|Lamp|10|Home home", T(2025, 3, 1, 9, 1))
+    slogs.hourly_batch(f"{scratch_dir}/state", f"{scratch_dir}/reports")(_rows(spark, [line, line]), 0)
+    assert _store(spark, f"{scratch_dir}/reports") == [("2025/03/01 09", "Lamp", "Home", D("10.00"))]
+    shuffles = [step for plan in plans for step in plan.splitlines() if "Exchange hashpartitioning" in step]
+    assert shuffles and not any("value#" in step for step in shuffles)
