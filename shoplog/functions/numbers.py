requests_to_dashboard_job: print each request field once

Symptom: turning request bodies into log lines took most of the job's JVM time: 57 s of CPU for 500,969 bodies.
Evidence: a profile showed the price being read from its body dozens of times for one line, taken apart by regular expressions and cast with a caught error each time; every field's kind was looked up again for each case, too.
Fix: an ordinary number is printed by cutting off the zeros behind its point, only one with an exponent is taken apart; each field and its kind are columns that are found once. The lines are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3133 -> 2307 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 102 -> 32 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 9591 -> 4216 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 312 -> 50 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 3382 -> 2212 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 127 -> 28 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -52,13 +52,22 @@ def python_float_text(amount: Column) -> Column:
 def js_number_text(x: Column) -> Column:
     """A double printed as a browser script prints a number: the shortest digits
     that read back to the same double, plain notation from 1e-6 up to but not
-    including 1e21, exponent notation ('1e+21', '1.5e-7') outside it."""
+    including 1e21, exponent notation ('1e+21', '1.5e-7') outside it.
+
+    An ordinary number needs only the zeros cut off behind its point; its digits are
+    taken apart only if ``cast`` prints an exponent."""
     java = x.cast("string")  # shortest-digit repr, 'd.dddE±n' or plain 'd.ddd'
-    shape = r"^(-?)([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$"
+    plain = F.rtrim(F.rtrim(java, F.lit("0")), F.lit("."))  # NaN and infinities stay as they are
+    return F.when(x == 0, F.lit("0")).when(java.contains("E"), _from_exponent(java)).otherwise(plain)
+
+
+def _from_exponent(java: Column) -> Column:
+    """'d.dddE±n', a number that is not 0, as a browser script prints it."""
+    shape = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
     sign = F.regexp_extract(java, shape, 1)
     int_part = F.regexp_extract(java, shape, 2)
     frac = F.regexp_extract(java, shape, 3)
-    exp = F.coalesce(F.regexp_extract(java, shape, 5).try_cast("int"), F.lit(0))
+    exp = F.regexp_extract(java, shape, 4).try_cast("int")
     all_digits = F.concat(int_part, frac)
     lead = F.length(all_digits) - F.length(F.ltrim(all_digits, F.lit("0")))  # zeros in front
     digits = F.rtrim(F.ltrim(all_digits, F.lit("0")), F.lit("0"))
@@ -71,17 +80,9 @@ def js_number_text(x: Column) -> Column:
     mant = F.when(k > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substr(digits, F.lit(2)))).otherwise(digits)
     sci = F.concat(mant, F.lit("e"), F.when(e >= 0, F.lit("+")).otherwise(F.lit("-")), F.abs(e).cast("string"))
     body = (
-        F.when(k == 0, F.lit("0"))
-        .when((n >= k) & (n <= 21), plain_int)
+        F.when((n >= k) & (n <= 21), plain_int)
         .when((n > 0) & (n <= 21), plain_mid)
         .when((n > -6) & (n <= 0), plain_small)
         .otherwise(sci)
     )
-    out = F.concat(F.when(k == 0, F.lit("")).otherwise(sign), body)
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("NaN"))
-        .when(x == float("inf"), F.lit("Infinity"))
-        .when(x == float("-inf"), F.lit("-Infinity"))
-        .otherwise(out)
-    )
+    return F.concat(sign, body)

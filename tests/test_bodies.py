@@ -163,6 +163,23 @@ def test_js_number_text_matches_model(spark):
     assert not any(math.isnan(x) for x in xs)
 
 
+def test_js_number_text_of_round_and_odd_numbers(spark):
+    from shoplog.functions.numbers import js_number_text
+
+    printed = {
+        0.0: "0", 100.0: "100", -20.5: "-20.5", 0.001: "0.001", 0.00101: "0.00101", 9999999.0: "9999999", 12000000.0: "12000000",
+        float("inf"): "Infinity", float("-inf"): "-Infinity", 1.2e-7: "1.2e-7", -3e22: "-3e+22", None: None,
+    }
+    df = spark.createDataFrame([(x,) for x in printed] + [(-0.0,), (float("nan"),)], "x double")
+    assert [r[0] for r in df.select(js_number_text(F.col("x"))).collect()] == [*printed.values(), "0", "NaN"]
+
+
+def test_each_field_is_taken_from_its_body_once(spark):
+    bodies = P.decode_with_bodies(spark.createDataFrame([], "received_at timestamp, body string"))
+    plan = encoding.event_log_text(bodies)._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$.{name}") for name in ("action", "agent", "product", "price", "route")] == [1] * 5
+
+
 def test_roundtrip_law_for_clean_payloads(spark):
     df = payloads_df(spark)
     bodies = P.decode_with_bodies(df)
