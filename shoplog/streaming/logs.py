@@ -141,32 +141,28 @@ def hourly_batch(state_dir: str, report_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = common.batch_tag(batch_id)
-        rows = _arrived(batch)
-        dims = rows.transform(ev.parse_events).transform(ev.purchase_events).transform(ev.with_sales_dimensions)
-        # Copies within a delivery go after the purchases are picked, so only these are shuffled.
-        purchases = checkpointed(
-            dims.select("file_path", "landed_at", "line_no", "hour", "product", "category", "price")
+        # The batch is read once.  Of a line that is no purchase only its delivery is kept,
+        # so all such lines of a delivery are copies.
+        of_purchase = [F.when(ev.is_purchase(), F.col(c)).alias(c) for c in ("line_no", "ts", "action", "product", "price", "route")]
+        seen = checkpointed(
+            _arrived(batch)
+            .transform(ev.parse_events)
+            .select("file_path", "landed_at", "file_group", *of_purchase)
             .distinct()
-            .withColumn("file_group", file_group(F.col("file_path")))
+            .withColumn("batch", F.lit(tag))
+        )
+        purchases = checkpointed(
+            seen.transform(ev.purchase_events)
+            .transform(ev.with_sales_dimensions)
             .withColumn("hour_key", timefmt.hour_key_of_label(F.col("hour")))
             .withColumn("day_key", F.substring("hour_key", 1, 8))
-            .withColumn("batch", F.lit(tag))
+            .select(*PURCHASES_SCHEMA.names)
         )
-        hours_of = purchases.groupBy("file_path", "landed_at").agg(F.collect_set("hour_key").alias("hour_keys"))
-        deliveries = checkpointed(
-            rows.select("file_path", "landed_at", "file_group")
-            .distinct()
-            .join(hours_of, ["file_path", "landed_at"], "left")
-            .select(
-                "file_path",
-                "landed_at",
-                F.coalesce("hour_keys", F.array().cast("array<string>")).alias("hour_keys"),
-                "file_group",
-                F.lit(tag).alias("batch"),
-            )
+        deliveries = seen.groupBy("file_path", "landed_at", "file_group", "batch").agg(
+            F.collect_set(timefmt.hour_key(F.col("ts"))).alias("hour_keys")
         )
         common.overwrite_own_partitions(purchases, purchases_dir, ["day_key", "batch"])
-        common.overwrite_own_partitions(deliveries, deliveries_dir, ["file_group", "batch"])
+        common.overwrite_own_partitions(deliveries, deliveries_dir, ["file_group", "batch"], counted=seen)
 
         # Day lists below are bounded by the calendar (one entry per day of the
         # log's span), not by data volume; they turn into partition filters so a
@@ -174,9 +170,10 @@ def hourly_batch(state_dir: str, report_dir: str):
         def deliveries_of(groups):
             return stores.read_store(spark, deliveries_dir, DELIVERIES_SCHEMA).where(F.col("file_group").isin(groups))
 
-        batch_groups = _values(deliveries.select("file_group").distinct())
-        batch_files = deliveries.select("file_path", "file_group").distinct()
-        earlier_hours = deliveries_of(batch_groups).join(batch_files, ["file_group", "file_path"], "left_semi").select(
+        batch_groups = _values(seen.select("file_group").distinct())
+        batch_files = seen.select("file_path", "file_group").distinct()
+        earlier = deliveries_of(batch_groups).where(F.col("batch") != tag)
+        earlier_hours = earlier.join(batch_files, ["file_group", "file_path"], "left_semi").select(
             F.explode("hour_keys").alias("hour_key")
         )
         touched = checkpointed(

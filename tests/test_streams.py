@@ -166,3 +166,23 @@ def test_only_purchases_are_shuffled_by_the_hourly_handler(spark, scratch_dir, m
     assert _store(spark, f"{scratch_dir}/reports") == [("2025/03/01 09", "Lamp", "Home", D("10.00"))]
     shuffles = [step for plan in plans for step in plan.splitlines() if "Exchange hashpartitioning" in step]
     assert shuffles and not any("value#" in step for step in shuffles)
+
+
+def test_hourly_handler_reads_its_batch_once(spark, scratch_dir):
+    """One pass finds the purchases and the deliveries, those without purchases too."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    f = "logs/n/2025030109/20250301090000.txt"
+    sold, seen = "2025/03/01 09:00:00|BUY|Chrome|Lamp|10.1|Home home", "2025/03/01 09:00:00|HOVER|Chrome|Lamp|10.1|Home home"
+    handle = slogs.hourly_batch(f"{scratch_dir}/state", f"{scratch_dir}/reports")
+    first = [(f, 1, sold, T(2025, 3, 1, 9)), (f, 2, seen, T(2025, 3, 1, 9)), (f, 3, None, T(2025, 3, 1, 9))]
+    handle(spark.createDataFrame(spark.sparkContext.parallelize(first, 2).map(read), SCHEMA), 0)
+    assert reads.value == 3
+    assert _store(spark, f"{scratch_dir}/reports") == [("2025/03/01 09", "Lamp", "Home", D("10.10"))]
+    # delivered again without its purchase, the file empties its hour
+    handle(_rows(spark, [(f, 1, seen, T(2025, 3, 2, 9))]), 1)
+    assert _store(spark, f"{scratch_dir}/reports") == []
