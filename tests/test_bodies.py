@@ -174,6 +174,14 @@ def test_js_number_text_of_round_and_odd_numbers(spark):
     assert [r[0] for r in df.select(js_number_text(F.col("x"))).collect()] == [*printed.values(), "0", "NaN"]
 
 
+def test_only_numbers_with_an_exponent_are_taken_apart(spark):
+    from shoplog.functions.numbers import js_number_text
+
+    plan = spark.range(1).select(js_number_text(F.col("id").cast("double") / 3))._jdf.queryExecution().analyzed().toString()
+    ordinary = plan.rpartition("ELSE")[2]
+    assert "rtrim" in plan and "regexp_extract" in plan and "regexp_extract" not in ordinary
+
+
 def test_each_field_is_taken_from_its_body_once(spark):
     bodies = P.decode_with_bodies(spark.createDataFrame([], "received_at timestamp, body string"))
     plan = encoding.event_log_text(bodies)._jdf.queryExecution().optimizedPlan().toString()
